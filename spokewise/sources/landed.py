@@ -32,7 +32,8 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
-_EARLIEST = F.lit("0001-01-01").cast("date")
+# Sort position of the full extract, which applies before every daily object.
+EARLIEST_DAY = "0001-01-01"
 
 
 def _quote_count(c: Column) -> Column:
@@ -108,7 +109,7 @@ def landed_rows(landed: DataFrame, table: str) -> DataFrame:
 
 def stage_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply parsed object rows in order; one row per key, the last applied winning."""
-    order = F.struct(F.coalesce(F.col("data_date"), _EARLIEST), F.col("record_no"))
+    order = F.struct(F.coalesce(F.col("data_date"), F.lit(EARLIEST_DAY).cast("date")), F.col("record_no"))
     latest = latest_per_key(rows.withColumn("_order", order), spec.key, "_order")
     return latest.select(*spec.columns)
 
