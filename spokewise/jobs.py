@@ -353,3 +353,35 @@ def nightly_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RU
     return spark.createDataFrame(
         [(r.stage, r.data_date, r.status, r.failures) for r in res],
         "stage string, data_date date, status string, failures bigint")
+
+
+# ---- streams -------------------------------------------------------------------
+
+
+def stream_stage_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the order header change log into a staging table and return the final table."""
+    from spokewise.streaming import jobs as S
+
+    area = run_dir(spark, "stream-orders")
+    q = S.stage_orders_stream(S.read_table_stream(spark, root, "salesorderheader"), f"{area}/staging",
+                              f"{area}/checkpoint")
+    q.awaitTermination()
+    return S.read_staged_orders(spark, f"{area}/staging")
+
+
+def stream_cart_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the shopping-cart events, keep one row per item, and return what was emitted."""
+    from spokewise.streaming import jobs as S
+
+    area = run_dir(spark, "stream-cart")
+    q = S.dedup_cart_stream(S.read_table_stream(spark, root, "shoppingcartitem"), f"{area}/sink",
+                            f"{area}/checkpoint")
+    q.awaitTermination()
+    return S.read_deduplicated_cart(spark, f"{area}/sink")
+
+
+def stream_cart_item_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly cart additions per product with the seven-day lateness bound applied per arrival."""
+    from spokewise.streaming import jobs as S
+
+    return S.cart_item_counts(read_source(spark, root, "shoppingcartitem"))

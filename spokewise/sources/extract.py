@@ -34,7 +34,7 @@ def landed_row_counts(landed: DataFrame, day: dt.date) -> DataFrame:
     tables = landed.select("table_name").distinct()
     todays = landed.where(F.col("data_date") == F.lit(day))
     csv_rows = csv_records(todays.where(F.col("table_name") != "currency").select(
-        "object_key", "data_date", "content")).where(F.col("record_no") > 1)
+        "object_key", "data_date", "content"))
     csv_counts = csv_rows.join(todays.select("object_key", "table_name"), "object_key").groupBy(
         "table_name").agg(F.count("*").alias("row_count"))
     json_counts = parse_currency_feed(todays).agg(F.count("*").alias("row_count")).select(

@@ -1,10 +1,10 @@
 """Landed objects: CSV slices of the small reference tables and the currency feed.
 
 An object is one row of `landed_objects` whose `content` is the object's
-whole text.  CSV objects are parsed with Spark expressions only: the text is
-split into lines, a running count of double quotes tells which line breaks
-sit inside a quoted field, lines are regrouped into records, and each record
-is parsed by `from_csv`.  Columns are matched to the header line by name and
+whole text.  CSV objects are parsed with Spark expressions only, row by row
+with no shuffle: one linear regular expression cuts the text into records
+(a line break inside a quoted field stays in its record), and each record is
+parsed by `from_csv`.  Columns are matched to the header line by name and
 converted to their declared types; text that does not convert is an error,
 never a silent NULL.
 
@@ -14,7 +14,7 @@ objects by date), a later row replacing an earlier row with the same key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.operators.merge import latest_per_key
@@ -36,33 +36,36 @@ CSV_OPTIONS = {
 EARLIEST_DAY = "0001-01-01"
 
 
-def _quote_count(c: Column) -> Column:
-    return F.length(c) - F.length(F.regexp_replace(c, '"', ""))
+# One CSV record: runs of unquoted text without line breaks, and quoted fields
+# (which may hold line breaks and doubled quotes).  Possessive quantifiers keep
+# matching linear and never backtrack into a field.
+RECORD_PATTERN = '(?:[^"\n]++|"[^"]*+(?:""[^"]*+)*+")++'
 
 
 def csv_records(objects: DataFrame) -> DataFrame:
-    """Split each object's text into CSV records: (object_key, data_date, record_no, text).
+    """Each object's CSV records: (object_key, data_date, record_no, text, header).
 
-    record_no 1 is the header.  A line break inside a quoted field does not end a
-    record, because an odd number of quotes before it leaves the quote open.
+    record_no counts from 2 for the first data record (the header is record 1);
+    `header` is the object's header record, carried on every row so that
+    parsing needs no join.  Blank lines between records are skipped.
     """
-    lines = objects.select(
-        "object_key", "data_date", F.posexplode(F.split("content", "\n", -1)).alias("pos", "line")
-    )
-    w_before = Window.partitionBy("object_key").orderBy("pos").rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy("object_key").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    marked = lines.withColumn(
-        "_starts", (F.coalesce(F.sum(_quote_count(F.col("line"))).over(w_before), F.lit(0)) % 2 == 0).cast("int")
-    ).withColumn("record_no", F.sum("_starts").over(w_upto))
-    records = marked.groupBy("object_key", "data_date", "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("pos", "line"))).alias("_parts")
+    recs = objects.select(
+        "object_key", "data_date", F.regexp_extract_all("content", F.lit(RECORD_PATTERN), 0).alias("_recs")
+    ).select(
+        "object_key",
+        "data_date",
+        F.get(F.col("_recs"), 0).alias("header"),
+        F.slice("_recs", 2, F.greatest(F.size("_recs") - 1, F.lit(0))).alias("_body"),
     )
-    return records.select(
+    # Only the body feeds the generator, so an exploded row carries its own record
+    # and the header, never the whole object.
+    return recs.select(
         "object_key",
         "data_date",
-        "record_no",
-        F.array_join(F.transform("_parts", lambda p: p["line"]), "\n").alias("text"),
-    ).where(F.col("text") != "")
+        "header",
+        F.posexplode_outer("_body").alias("_pos", "text"),
+    ).where(F.col("text").isNotNull()).select(
+        "object_key", "data_date", (F.col("_pos") + 2).alias("record_no"), "text", "header")
 
 
 def _convert(raw: Column, dtype: str, name: str) -> Column:
@@ -78,24 +81,28 @@ def parse_csv_objects(objects: DataFrame, spec: TableSpec) -> DataFrame:
     records = csv_records(objects)
     width = len(spec.columns)
     field_schema = ", ".join(f"c{i} string" for i in range(width))
+
+    # Each record and header is parsed once into a struct; the fields are read from it afterwards.
     parsed = records.select(
         "object_key",
         "data_date",
         "record_no",
         F.from_csv("text", field_schema, CSV_OPTIONS).alias("_f"),
+        F.from_csv("header", field_schema, CSV_OPTIONS).alias("_h"),
     ).select(
-        "object_key", "data_date", "record_no", F.array(*[F.col(f"_f.c{i}") for i in range(width)]).alias("fields")
-    )
-    headers = parsed.where(F.col("record_no") == 1).select(
-        "object_key", F.transform("fields", lambda h: F.lower(F.trim(h))).alias("header")
+        "object_key",
+        "data_date",
+        "record_no",
+        F.array(*[F.col(f"_f.c{i}") for i in range(width)]).alias("fields"),
+        F.transform(F.array(*[F.col(f"_h.c{i}") for i in range(width)]), lambda h: F.lower(F.trim(h))).alias(
+            "header"),
     )
-    data = parsed.where(F.col("record_no") > 1).join(headers, "object_key")
     types = spec.types
     cols = []
     for c in spec.columns:
         raw = F.get(F.col("fields"), F.array_position(F.col("header"), c).cast("int") - 1)
         cols.append(_convert(raw, types[c], f"{spec.name}.{c}").alias(c))
-    return data.select("object_key", "data_date", "record_no", *cols)
+    return parsed.select("object_key", "data_date", "record_no", *cols)
 
 
 def landed_objects_of(landed: DataFrame, table: str) -> DataFrame:
