@@ -25,9 +25,16 @@ def to_local(run_ts: dt.datetime, tz: str = WAREHOUSE_TZ) -> dt.datetime:
     return aware.astimezone(ZoneInfo(tz)).replace(tzinfo=None)
 
 
+def ntz(value: dt.datetime | dt.date) -> Column:
+    """A zone-less timestamp literal, built from text so the session time zone plays no part."""
+    if not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def local_wall_time(run_ts: dt.datetime = DEFAULT_RUN_TS, tz: str = WAREHOUSE_TZ) -> Column:
     """The run time as a zone-less timestamp in the warehouse's wall time."""
-    return F.lit(to_local(run_ts, tz)).cast("timestamp_ntz")
+    return ntz(to_local(run_ts, tz))
 
 
 def data_date_for_run(run_ts: dt.datetime, tz: str = WAREHOUSE_TZ) -> dt.date:
@@ -43,3 +50,15 @@ def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
 
 def as_date(value: dt.date | str) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
+
+
+def day_start(c: str | Column) -> Column:
+    """Midnight of a zone-less timestamp's day, as a zone-less timestamp (session zone plays no part)."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.to_date(c).cast("timestamp_ntz")
+
+
+def hour_start(c: str | Column) -> Column:
+    """A zone-less timestamp truncated to the hour, still zone-less."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spokewise.functions.time import ntz
 from spokewise.operators.merge import latest_per_key
 
 
@@ -71,7 +72,7 @@ def extend_history(
     """
     key = list(key)
     data_cols = [c for c in history.columns if c not in ("valid_from", "valid_to")]
-    valid_from = F.lit(dt.datetime.combine(snapshot_day + dt.timedelta(days=1), dt.time())).cast("timestamp_ntz")
+    valid_from = ntz(snapshot_day + dt.timedelta(days=1))
     closed = history.where(F.col("valid_to").isNotNull())
     open_rows = history.where(F.col("valid_to").isNull()).alias("h")
     snap = snapshot.select(*data_cols).withColumn("_in_snapshot", F.lit(True)).alias("s")

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import normalized_code, text_length
-from spokewise.functions.time import DEFAULT_RUN_TS
+from spokewise.functions.time import DEFAULT_RUN_TS, ntz
 from spokewise.specs import (
     CLOCK_RULES,
     DATE_ORDER_RULES,
@@ -121,7 +121,7 @@ def check_date_order(tables: Tables) -> DataFrame:
 
 
 def clock_violation(column: str, floor: str, offset: str, run_ts: dt.datetime) -> Column:
-    upper = F.to_date(F.lit(run_ts).cast("timestamp_ntz") + F.expr(f"INTERVAL {offset}"))
+    upper = F.to_date(ntz(run_ts) + F.expr(f"INTERVAL {offset}"))
     c = F.col(column)
     return ~passes((c >= F.lit(floor).cast("date")) & (c <= upper))
 

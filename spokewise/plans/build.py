@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.time import DEFAULT_RUN_TS, data_date_for_run, day_bounds
+from spokewise.functions.time import DEFAULT_RUN_TS, data_date_for_run, day_bounds, ntz
 from spokewise.operators.history import extend_history
 from spokewise.operators.quality import warehouse_tests
 from spokewise.plans import dimensions as D
@@ -51,7 +51,7 @@ def _product_history(inputs: StagedInputs, store: TableStore, initial: bool, sna
         source = inputs.source("product")
         if snapshot_day is not None:
             _, end = day_bounds(snapshot_day)
-            source = source.where(F.col("modifieddate") < F.lit(end).cast("timestamp_ntz"))
+            source = source.where(F.col("modifieddate") < ntz(end))
         return D.product_history(source)
     snapshot = inputs["product"]
     return extend_history(store.read(PRODUCT_HISTORY), snapshot, ["productid"], ["standardcost"], snapshot_day)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.functions.keys import surrogate_key
-from spokewise.functions.time import DEFAULT_RUN_TS
+from spokewise.functions.time import DEFAULT_RUN_TS, day_start
 from spokewise.plans.dimensions import audit, date_key
 
 FACT_ORDER_COLUMNS = [
@@ -38,7 +38,7 @@ FACT_ORDER_COLUMNS = [
 def midnight_date_key(ts: str | Column) -> Column:
     """Date key of a timestamp that falls exactly on midnight, else NULL (matches nothing)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.when(c == F.date_trunc("day", c), date_key(c))
+    return F.when(c == day_start(c), date_key(c))
 
 
 def day_date_key(ts: str | Column) -> Column:

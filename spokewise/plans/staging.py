@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spokewise.functions.text import normalized_code, text_length
-from spokewise.functions.time import DEFAULT_RUN_TS, as_date, data_date_for_run, day_bounds, local_wall_time
+from spokewise.functions.time import DEFAULT_RUN_TS, as_date, data_date_for_run, day_bounds, local_wall_time, ntz
 from spokewise.operators.merge import upsert
 from spokewise.operators.quality import clock_violation, passes, range_violation
 from spokewise.sources.landed import landed_rows, parse_currency_feed, stage_currency, stage_rows
@@ -107,7 +107,7 @@ def full_batches(spark: SparkSession, root: str, as_of: dt.date | None = None) -
                 out[t] = state_as_of(src, spec, as_of)
             else:
                 _, end = day_bounds(as_of)
-                out[t] = src.where(F.col("modifieddate") < F.lit(end).cast("timestamp_ntz"))
+                out[t] = src.where(F.col("modifieddate") < ntz(end))
         elif t in LANDED_TABLES:
             out[t] = stage_rows(landed_rows(landed, t), TABLES[t])
         else:

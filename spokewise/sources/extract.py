@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.time import as_date, day_bounds
+from spokewise.functions.time import as_date, day_bounds, ntz
 from spokewise.sources.landed import csv_records, parse_currency_feed
 from spokewise.sources.tables import read_source
 from spokewise.specs import TABLES, TYPED_TABLES
@@ -23,8 +23,8 @@ from spokewise.specs import TABLES, TYPED_TABLES
 def keys_modified_on(df: DataFrame, key: list[str], day: dt.date) -> DataFrame:
     start, end = day_bounds(day)
     return df.where(
-        (F.col("modifieddate") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("modifieddate") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("modifieddate") >= ntz(start))
+        & (F.col("modifieddate") < ntz(end))
     ).select(*key).distinct()
 
 

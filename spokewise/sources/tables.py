@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.functions.time import as_date, day_bounds
+from spokewise.functions.time import as_date, day_bounds, ntz
 from spokewise.operators.merge import latest_per_key
 from spokewise.specs import TABLES, TableSpec
 
@@ -43,15 +43,15 @@ def state_as_of(df: DataFrame, spec: TableSpec, as_of: dt.date | str) -> DataFra
     if not spec.change_log:
         return df
     _, end = day_bounds(as_date(as_of))
-    return latest_per_key(df.where(F.col("modifieddate") < F.lit(end).cast("timestamp_ntz")), spec.key)
+    return latest_per_key(df.where(F.col("modifieddate") < ntz(end)), spec.key)
 
 
 def day_slice(df: DataFrame, spec: TableSpec, day: dt.date | str) -> DataFrame:
     """Rows modified on one calendar day, latest of that day per key."""
     start, end = day_bounds(as_date(day))
     sliced = df.where(
-        (F.col("modifieddate") >= F.lit(start).cast("timestamp_ntz"))
-        & (F.col("modifieddate") < F.lit(end).cast("timestamp_ntz"))
+        (F.col("modifieddate") >= ntz(start))
+        & (F.col("modifieddate") < ntz(end))
     )
     return latest_per_key(sliced, spec.key)
 
