@@ -268,3 +268,16 @@ def warehouse_tests(models: Tables) -> DataFrame:
         F.lit("foreign_key").alias("family"), F.col("child_table").alias("table_name"),
         F.col("child_column").alias("rule"), F.col("orphans").alias("violations"))
     return nn.unionByName(pk).unionByName(fk)
+
+
+class QualityCheckFailed(RuntimeError):
+    """A run stopped because checks found violations."""
+
+
+def fail_on_violations(report: DataFrame, column: str = "violations") -> DataFrame:
+    """Raise QualityCheckFailed when any row of a check report has a non-zero count; else return it."""
+    failing = report.where(F.col(column) > 0)
+    if not failing.isEmpty():
+        rows = [r.asDict() for r in failing.limit(20).collect()]
+        raise QualityCheckFailed(f"{failing.count()} checks failed, for example {rows}")
+    return report

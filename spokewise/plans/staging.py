@@ -208,6 +208,14 @@ def stage_daily_load(
     return results
 
 
+def fail_on_failed_tables(results: list[TableResult]) -> list[TableResult]:
+    """Raise when any table of a load failed, so a scheduled run stops before the warehouse build."""
+    failed = [r.table_name for r in results if r.status == "failed"]
+    if failed:
+        raise RuntimeError(f"staging failed for {', '.join(failed)}")
+    return results
+
+
 @dataclass
 class DayResult:
     data_date: dt.date

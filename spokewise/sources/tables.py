@@ -58,3 +58,33 @@ def day_slice(df: DataFrame, spec: TableSpec, day: dt.date | str) -> DataFrame:
 
 def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
     return current_state(read_source(spark, root, name), TABLES[name])
+
+
+def read_jdbc_table(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+    day: dt.date | str | None = None,
+) -> DataFrame:
+    """A database table (whole, or the rows modified on `day`) read in parallel over JDBC.
+
+    With a numeric partition column and its bounds, the read splits into
+    `num_partitions` range queries run by the executors.  The day filter is a
+    half-open range on modifieddate, which Spark pushes into the database
+    query, so only that day's rows cross the network.
+    """
+    reader = spark.read.options(**(properties or {})).option("preferTimestampNTZ", "true")
+    if partition_column is not None:
+        df = reader.jdbc(url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
+                         numPartitions=num_partitions)
+    else:
+        df = reader.jdbc(url, table)
+    if day is None:
+        return df
+    start, end = day_bounds(as_date(day))
+    return df.where((F.col("modifieddate") >= ntz(start)) & (F.col("modifieddate") < ntz(end)))

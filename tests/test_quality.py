@@ -54,3 +54,13 @@ def test_batch_flags_orphans_but_exempts_null_references(spark):
     flagged = {r.businessentityid: r._bad for r in flag_batch(child, "store", {"salesperson": parent},
                                                                 dt.datetime(2026, 1, 2)).collect()}
     assert flagged == {10: False, 11: True, 12: False}
+
+
+def test_fail_on_violations_raises_only_on_non_zero(spark):
+    import pytest
+
+    ok = spark.createDataFrame([("a", 0)], "rule string, violations bigint")
+    assert Q.fail_on_violations(ok) is ok
+    bad = spark.createDataFrame([("a", 0), ("b", 2)], "rule string, violations bigint")
+    with pytest.raises(Q.QualityCheckFailed):
+        Q.fail_on_violations(bad)
