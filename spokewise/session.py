@@ -2,13 +2,12 @@
 
 Jobs that write intermediate or staged tables put them under the folder the
 cluster names in `spark.checkpoint.dir`, which every executor can reach.
-Only a local session without that setting gets a private temporary folder,
-which this module then registers as the checkpoint folder.
+Where that setting is absent they use the warehouse folder, which is shared
+for the same reason.  The rule is the same in every deployment mode.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,17 +28,9 @@ RECOMMENDED_CONF = {
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder for written tables: spark.checkpoint.dir, else (local only) a new temp folder."""
-    sc = spark.sparkContext
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    folder = tempfile.mkdtemp(prefix="spokewise-")
-    sc.setCheckpointDir(folder)
-    spark.conf.set("spark.checkpoint.dir", folder)
-    return folder
+    """The shared folder for written tables: spark.checkpoint.dir, or a folder in the warehouse where it is unset."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir')}/_work").rstrip("/")
 
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
