@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.llm.contamination import drop_contaminated
 from spokewise.llm.mixing import mix_sources
+from spokewise.llm.near_duplicates import keep_one_of_each
 from spokewise.llm.quality import keep_good_documents
 from spokewise.llm.sharding import assign_shards
 from spokewise.llm.tables import read_table, written
@@ -20,6 +22,16 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return keep_good_documents(docs)
 
 
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near duplicates."""
+    return keep_one_of_each(docs)
+
+
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+
+
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn so that the sources reach their target weights; a document drawn twice appears twice."""
     return mix_sources(docs).select(*docs.columns)
@@ -32,6 +44,8 @@ def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good_quality),
+    ("near duplicates", drop_near_duplicates),
+    ("decontamination", decontaminate),
     ("source mixing", mix),
     ("sharding", shard),
 ]
