@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spokewise.llm.tables import read_table
+from spokewise.llm.tables import read_table, written
 
 MAX_SHARE = 0.2
 # A share says nothing until a few pages have the line.
@@ -37,7 +37,9 @@ def drop_site_boilerplate(pages: DataFrame, max_share: float = MAX_SHARE, min_pa
     none.  A line repeated on one page counts once for that page.  Repeated rows
     count as pages of their own.  Other columns are left out.
     """
-    read = pages.select("page_id", "url", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), visible_lines(F.col("html")).alias("lines"))
+    # Markup is read once; the counts and the result both start from the lines.
+    read = written(pages.select("page_id", "url", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"),
+                                visible_lines(F.col("html")).alias("lines")), "page-lines")
     hashed = read.where(F.col("host").isNotNull()).select("page_id", "host", F.transform("lines", lambda x: F.xxhash64(x)).alias("hashes"))
     totals = hashed.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages"))
     frequent = (hashed.select("host", F.explode(F.array_distinct("hashes")).alias("line"))
