@@ -133,7 +133,9 @@ def fit_language_model(docs: DataFrame, usable: Column, sample: int = SAMPLE_TEX
     """
     spread = F.xxhash64("doc_id", F.lit(1))
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", spread.alias("h"))
-    # Ranks above the sample size are cut before the shuffle, so a language with most of the rows costs no more than others.
+    # A hash limit leaves a few times the sample per language, so ranking costs the same whatever a language's share.
+    limits = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).select("lang", (4.0 * sample / F.col("n")).alias("most"))
+    labelled = labelled.join(F.broadcast(limits), "lang").where(F.pmod("h", F.lit(1 << 40)) < F.col("most") * (1 << 40))
     first = Window.partitionBy("lang").orderBy("h", "doc_id")
     chosen = (labelled.withColumn("rank", F.row_number().over(first)).where(F.col("rank") <= sample)
               .orderBy("rank", "h", "doc_id").limit(sample).select("doc_id", F.lit(True).alias("chosen")).distinct())
