@@ -10,6 +10,8 @@ slots propose pairs; the overlap of the two bags is then counted exactly.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +27,14 @@ MIN_SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 26, 5
 SLOTS = BANDS * BAND_SLOTS
 # Shingles of several texts are drawn together up to this many, so short texts cost few numpy calls.
-CHUNK = 200_000
-# Bands with at most this many texts are finished by comparing the unmatched ones with all the others.
+CHUNK = 100_000
+# Texts whose fingerprints a task holds at once.
+SLICE = 500
+# Bands with at most this many texts are finished by comparing the unmatched ones
+# with all the others; the number grows fourfold with each round.
 SMALL_BAND = 32
+# Ids of compared documents broadcast at once, 8 MB; beyond that their bags are found by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_bag(text: str) -> np.ndarray:
@@ -102,6 +109,10 @@ def _fingerprints(texts: pd.Series) -> pd.DataFrame:
 
 def _judge(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     """`pairs` (a, b) with the column similar: whether the bags' weighted Jaccard similarity reaches the limit."""
+    pairs = written(pairs, "candidate-pairs")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    if compared.count() <= BROADCAST_IDS:
+        bags = bags.join(F.broadcast(compared), "doc_id", "left_semi")
     for side in ("b", "a"):
         pairs = pairs.join(bags.select(F.col("doc_id").alias(side), F.col("bag").alias(f"bag_{side}")), side)
     less, more = F.least(F.size("bag_a"), F.size("bag_b")), F.greatest(F.size("bag_a"), F.size("bag_b"))
@@ -120,16 +131,23 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = MIN_SIMILARITY)
     id are never in one.  Repeated rows count as one document.
     """
     known = docs.where(F.col("doc_id").isNotNull()).select("doc_id", text_or_empty().alias("text"))
-    prints = F.pandas_udf(_fingerprints, "bands array<long>, bag array<int>")("text")
-    table = written(known.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), prints.alias("p"))
-                    .select("doc_id", "h1", "h2", "p.bands", "p.bag").where(F.col("bands").isNotNull()), "fingerprints")
+    hashed = known.select("doc_id", F.xxhash64("text").alias("h1"), F.xxhash64(F.lit(1), "text").alias("h2"), "text")
+
+    def fingerprint(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                part = batch[at : at + SLICE].reset_index(drop=True)
+                yield pd.concat([part[["doc_id", "h1", "h2"]], _fingerprints(part["text"])], axis=1)
+
+    table = written(hashed.mapInPandas(fingerprint, "doc_id long, h1 long, h2 long, bands array<long>, bag array<int>")
+                    .where(F.col("bands").isNotNull()), "fingerprints")
     first = table.groupBy("h1", "h2").agg(F.min("doc_id").alias("first"))
     copies = written(table.select("doc_id", "h1", "h2").join(first, ["h1", "h2"]).where("doc_id > first")
                      .select(F.col("doc_id").alias("b"), F.col("first").alias("a")).distinct(), "exact-copies")
     # Copies are represented by the first of them; only different texts are compared.
     texts = table.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
     members, rest_pairs = texts.select("doc_id", F.explode("bands").alias("band")), None
-    judged, linked = None, copies.select("a", "b")
+    judged, linked, small = None, copies.select("a", "b"), SMALL_BAND
     while True:
         # Each member of a band is compared with the band's first document, never all with all.
         lead = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
@@ -147,10 +165,11 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = MIN_SIMILARITY)
         # band; in a large one they form the band anew, without those it matched.
         unlike = judged.where("not similar").select("a", F.col("b").alias("doc_id"))
         rest = led.join(unlike, ["a", "doc_id"], "left_semi")
-        others = led.where(F.col("n") <= SMALL_BAND).select("band", F.col("doc_id").alias("other"))
+        others = led.where(F.col("n") <= small).select("band", F.col("doc_id").alias("other"))
         rest_pairs = (rest.join(others, "band").where("doc_id != other")
                       .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")))
-        members = rest.where(F.col("n") > SMALL_BAND).select("doc_id", "band")
+        members = rest.where(F.col("n") > small).select("doc_id", "band")
+        small *= 4
     return connected_components(linked).select(F.col("node").alias("doc_id"), F.col("root").alias("class_id"))
 
 
