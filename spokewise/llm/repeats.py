@@ -18,10 +18,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spokewise.llm.tables import written
 from spokewise.llm.words import mix, run_hashes, word_hashes
 
 # Windows of one passage at most; longer stretches with one minimizer are cut.
 PASSAGE_WINDOWS = 64
+# Documents whose passages a task holds at once.
+SLICE = 1000
 
 # From distinct passages and the first document of each: the first document of every window of every passage.
 FirstDocuments = Callable[[list[bytes], np.ndarray], list[np.ndarray]]
@@ -90,7 +93,8 @@ def _shared_minimizers(texts: DataFrame, kind: Repeats) -> DataFrame:
             shared[:-1] |= again[1:]
             # One document per batch speaks for a minimizer that the batch repeats; the others are known to
             # share it and are spread over all tasks, so no passage, however common, gathers its documents.
-            yield pd.DataFrame({"least": least, "doc_id": docs, "spread": np.where(again, docs, -1), "known": shared})
+            found = pd.DataFrame({"least": least, "doc_id": docs, "spread": np.where(again, docs, -1), "known": shared})
+            yield found.sort_values("doc_id", kind="stable")  # neighbours with one id compress well in the shuffle
 
     rows = texts.mapInPandas(gather, "least long, doc_id long, spread long, known boolean")
     spoken = F.expr("min(doc_id) over (partition by least, spread) < max(doc_id) over (partition by least, spread)")
@@ -98,7 +102,10 @@ def _shared_minimizers(texts: DataFrame, kind: Repeats) -> DataFrame:
 
 
 def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
-    """(p1, p2, start, end, first): stretches of windows of a passage, named by two hashes, and their first document."""
+    """(p1, p2, start, end, first): stretches of windows of a passage, named by two hashes, and their first document.
+
+    `passages` (least, content, low, high) holds each passage with the first and last document of a batch that has it.
+    """
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def decide(part: pd.DataFrame) -> pd.DataFrame:
@@ -125,10 +132,10 @@ def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
         if waiting is not None and len(waiting):
             yield decide(waiting)
 
-    distinct = passages.groupBy("least", "content").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    named = distinct.select("least", "content", "low", "high", F.xxhash64("content").alias("p1"), F.xxhash64(F.lit(1), "content").alias("p2"))
-    return (named.repartition("least").sortWithinPartitions("least")
-            .mapInPandas(index, "p1 long, p2 long, start int, end int, first long"))
+    distinct = passages.repartition("least").groupBy("least", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    named = distinct.select("least", "content", "low", "high", F.xxhash64("content").alias("p1"), F.hash("content").alias("p2"))
+    return (named.sortWithinPartitions("least")
+            .mapInPandas(index, "p1 long, p2 int, start int, end int, first long"))
 
 
 def remove_repeats(docs: DataFrame, kind: Repeats) -> DataFrame:
@@ -145,22 +152,35 @@ def remove_repeats(docs: DataFrame, kind: Repeats) -> DataFrame:
     firsts = texts.select("doc_id", *hashes).groupBy("h1", "h2").agg(F.min("doc_id").alias("first_copy"), F.max("doc_id").alias("last_copy"))
     copies = (texts.select("doc_id", *hashes).join(firsts.where("first_copy < last_copy"), ["h1", "h2"]).where("doc_id > first_copy")
               .select("doc_id", F.lit(True).alias("copied")).distinct())
-    wanted = _shared_minimizers(texts.where("doc_id is not null"), kind)
+    copies = written(copies, "text-copies")
+    known = texts.where("doc_id is not null")
+    wanted = written(_shared_minimizers(known, kind).join(copies, "doc_id", "left_anti"), "shared-minimizers")
     # The texts are dealt by id once; the search and the result read the same shuffle.
-    dealt = texts.repartition("doc_id")
-    searched = dealt.join(wanted.join(copies, "doc_id", "left_anti"), "doc_id")
+    dealt = known.repartition("doc_id")
+    searched = dealt.join(wanted, "doc_id")
+
+    def found(part: pd.DataFrame) -> Iterator[tuple[int, int, int, bytes]]:
+        for doc, text, least in zip(part["doc_id"], part["text"], part["wanted"], strict=True):
+            for at, minimizer, content in kind.passages(text.encode("utf-8", "surrogatepass"), least):
+                yield doc, at, minimizer, content
+
+    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for at in range(0, len(batch), SLICE):
+                yield pd.DataFrame(list(found(batch[at : at + SLICE])), columns=["doc_id", "at", "least", "content"])
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch[at : at + 200]
-                rows = [(doc, *p) for doc, text, wanted in zip(part["doc_id"], part["text"], part["wanted"], strict=True)
-                        for p in kind.passages(text.encode("utf-8", "surrogatepass"), wanted)]
-                yield pd.DataFrame(rows, columns=["doc_id", "at", "least", "content"])
-
-    passages = searched.mapInPandas(cut, "doc_id long, at int, least long, content binary")
-    first = _first_windows(passages, kind)
-    named = passages.select("doc_id", "at", F.xxhash64("content").alias("p1"), F.xxhash64(F.lit(1), "content").alias("p2"))
+            for at in range(0, len(batch), SLICE):
+                seen: dict[tuple[int, bytes], list[int]] = {}
+                for doc, _, least, content in found(batch[at : at + SLICE]):
+                    ends = seen.setdefault((least, content), [doc, doc])
+                    ends[:] = min(ends[0], doc), max(ends[1], doc)
+                yield pd.DataFrame([(*key, *ends) for key, ends in seen.items()], columns=["least", "content", "low", "high"])
+
+    first = _first_windows(searched.mapInPandas(combine, "least long, content binary, low long, high long"), kind)
+    named = (searched.mapInPandas(locate, "doc_id long, at int, least long, content binary")
+             .select("doc_id", "at", F.xxhash64("content").alias("p1"), F.hash("content").alias("p2")))
     spans = (named.join(first, ["p1", "p2"]).where("first < doc_id").groupBy("doc_id")
              .agg(F.collect_list(F.col("at") + F.col("start")).alias("starts"), F.collect_list(F.col("at") + F.col("end")).alias("ends")))
 
@@ -175,5 +195,7 @@ def remove_repeats(docs: DataFrame, kind: Repeats) -> DataFrame:
         return pd.DataFrame(rows, columns=["n", "n_removed", "n_spans", "kept"])
 
     stripped = F.pandas_udf(strip, "n long, n_removed long, n_spans long, kept binary")
-    return (dealt.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
+    marked = dealt.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
+    unnamed = texts.where("doc_id is null").select("*", *(F.lit(None).cast(marked.schema[c].dataType).alias(c) for c in ("starts", "ends", "copied")))
+    return (marked.unionByName(unnamed)
             .select("doc_id", stripped("text", "starts", "ends", F.coalesce("copied", F.lit(False))).alias("r")).select("doc_id", "r.*"))
