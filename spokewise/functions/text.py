@@ -21,7 +21,7 @@ def full_name(first: str | Column, middle: str | Column, last: str | Column) ->
 
 def rtrim_blanks(c: str | Column) -> Column:
     """Drop trailing blanks, as a fixed-width character column does."""
-    return F.regexp_replace(_col(c), " +$", "")
+    return F.rtrim(_col(c))
 
 
 def normalized_code(c: str | Column) -> Column:

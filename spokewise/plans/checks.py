@@ -70,7 +70,7 @@ def key_batches(inputs: StagedInputs, table: str) -> tuple[DataFrame, list[str]]
     feed = inputs.currency_feed
     return feed.select(
         F.col("data_date").alias("_batch"),
-        F.regexp_replace("currencycode", " +$", "").alias("currencycode"),
+        F.rtrim("currencycode").alias("currencycode"),
         "name",
         "modifieddate",
     ), ["_batch"]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spokewise.functions.keys import surrogate_key
 from spokewise.functions.time import DEFAULT_RUN_TS, day_start
-from spokewise.plans.dimensions import audit, date_key
+from spokewise.plans.dimensions import CALENDAR_END, CALENDAR_START, audit, date_key
 
 FACT_ORDER_COLUMNS = [
     "sales_order_id", "nk_sales_order", "nk_sales_order_detail", "revision_number", "order_date", "due_date",
@@ -35,15 +35,22 @@ FACT_ORDER_COLUMNS = [
 ]
 
 
+def _calendar_key(c: Column) -> Column:
+    """Date key of a day; a day outside the calendar is an error, since its rows would vanish from the facts."""
+    outside = F.raise_error(F.concat(F.lit("outside the calendar: "), c.cast("string")))
+    day = F.to_date(c)
+    return F.when((day < F.lit(CALENDAR_START)) | (day > F.lit(CALENDAR_END)), outside.cast("int")).otherwise(date_key(c))
+
+
 def midnight_date_key(ts: str | Column) -> Column:
     """Date key of a timestamp that falls exactly on midnight, else NULL (matches nothing)."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.when(c == day_start(c), date_key(c))
+    return F.when(c == day_start(c), _calendar_key(c))
 
 
 def day_date_key(ts: str | Column) -> Column:
     """Date key of a timestamp's calendar day."""
-    return date_key(F.col(ts) if isinstance(ts, str) else ts)
+    return _calendar_key(F.col(ts) if isinstance(ts, str) else ts)
 
 
 def _lookup(df: DataFrame, dim: DataFrame, nk: str, sk: str, fact_col: str, out: str, how: str) -> DataFrame:

@@ -124,7 +124,7 @@ def daily_batch(spark: SparkSession, root: str, table: str, day: dt.date) -> Dat
     if table in LANDED_TABLES:
         return landed_rows(landed, table).select(*TABLES[table].columns)
     return parse_currency_feed(landed).select(
-        F.regexp_replace("currencycode", " +$", "").alias("currencycode"), "name", "modifieddate")
+        F.rtrim("currencycode").alias("currencycode"), "name", "modifieddate")
 
 
 # ---- loads -----------------------------------------------------------------------

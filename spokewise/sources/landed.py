@@ -76,10 +76,15 @@ def _convert(raw: Column, dtype: str, name: str) -> Column:
         F.lit(f"cannot read {name} as {dtype}: "), raw))).otherwise(value)
 
 
+# Undeclared columns that an object may have beside the declared ones.  A declared
+# column that is not found, also behind more of them, is an error.
+SPARE_COLUMNS = 32
+
+
 def parse_csv_objects(objects: DataFrame, spec: TableSpec) -> DataFrame:
     """Typed rows of a table's CSV objects, with object_key, data_date and record_no."""
     records = csv_records(objects)
-    width = len(spec.columns)
+    width = len(spec.columns) + SPARE_COLUMNS
     field_schema = ", ".join(f"c{i} string" for i in range(width))
 
     # Each record and header is parsed once into a struct; the fields are read from it afterwards.
@@ -100,7 +105,9 @@ def parse_csv_objects(objects: DataFrame, spec: TableSpec) -> DataFrame:
     types = spec.types
     cols = []
     for c in spec.columns:
-        raw = F.get(F.col("fields"), F.array_position(F.col("header"), c).cast("int") - 1)
+        place = F.array_position(F.col("header"), c).cast("int")
+        absent = F.raise_error(F.concat(F.lit(f"no column {spec.name}.{c} in the header of "), F.col("object_key")))
+        raw = F.when(place > 0, F.get(F.col("fields"), place - 1)).otherwise(absent.cast("string"))
         cols.append(_convert(raw, types[c], f"{spec.name}.{c}").alias(c))
     return parsed.select("object_key", "data_date", "record_no", *cols)
 
@@ -133,9 +140,9 @@ CURRENCY_FEED_SCHEMA = "array<struct<currencycode:string,name:string,modifieddat
 def parse_currency_feed(landed: DataFrame) -> DataFrame:
     """One row per element of each currency payload: data_date, currencycode, name, modifieddate."""
     payloads = landed.where(F.col("table_name") == "currency")
-    elements = payloads.select(
-        "data_date", F.explode(F.from_json("content", CURRENCY_FEED_SCHEMA)).alias("e")
-    )
+    parsed = F.from_json("content", CURRENCY_FEED_SCHEMA)
+    unreadable = F.raise_error(F.concat(F.lit("not a JSON array of currencies: "), F.col("object_key")))
+    elements = payloads.select("data_date", F.explode(F.when(parsed.isNull(), unreadable).otherwise(parsed)).alias("e"))
     return elements.select(
         "data_date",
         F.col("e.currencycode").alias("currencycode"),
@@ -147,8 +154,9 @@ def parse_currency_feed(landed: DataFrame) -> DataFrame:
 def currency_payload_checks(feed: DataFrame) -> DataFrame:
     """Per payload, whether it may be staged: no NULL code or name, codes of at most
     three characters after trailing blanks, and no code in two different elements."""
-    trimmed = feed.withColumn("code", F.regexp_replace("currencycode", " +$", ""))
-    distinct_rows = trimmed.select("data_date", "code", "name", "modifieddate").distinct()
+    trimmed = feed.withColumn("code", F.rtrim("currencycode"))
+    # Elements are compared as they came: codes that differ in trailing blanks only are two elements with one code.
+    distinct_rows = trimmed.select("data_date", "code", "currencycode", "name", "modifieddate").distinct()
     per_code = distinct_rows.groupBy("data_date", "code").agg(F.count("*").alias("n"))
     conflicts = per_code.groupBy("data_date").agg(F.sum((F.col("n") > 1).cast("int")).alias("conflicts"))
     bad = trimmed.groupBy("data_date").agg(
@@ -166,7 +174,7 @@ def stage_currency(feed: DataFrame) -> DataFrame:
     """Staged currencies: accepted payloads applied in data_date order, keyed by the trimmed code."""
     accepted = currency_payload_checks(feed).where("accepted").select("data_date")
     rows = feed.join(accepted, "data_date", "left_semi").select(
-        F.regexp_replace("currencycode", " +$", "").alias("currencycode"), "name", "modifieddate", "data_date"
+        F.rtrim("currencycode").alias("currencycode"), "name", "modifieddate", "data_date"
     )
     latest = latest_per_key(rows, ["currencycode"], "data_date")
     return latest.select("currencycode", "name", "modifieddate")

@@ -53,10 +53,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def land_csv(df: DataFrame, root: str, spec: TableSpec, day: dt.date | None = None) -> tuple[str, bool]:
-    """Land a slice once; returns (path, written).  Existing objects and empty slices are left alone."""
+    """Land a slice once; returns (path, written).  Existing objects and empty slices are left alone.
+
+    A folder without Spark's success marker was left by a write that died.  It
+    is no landed object, and landing stops until it has been moved away.
+    """
     path = object_path(root, spec, day)
     spark = df.sparkSession
-    if path_exists(spark, path) or df.isEmpty():
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        return path, False
+    if path_exists(spark, path):
+        raise RuntimeError(f"half-written object: {path}")
+    if df.isEmpty():
         return path, False
     df.select(*spec.columns).write.mode("ignore").options(**WRITE_OPTIONS).csv(path)
     return path, True
