@@ -3,9 +3,12 @@
 Every function here reads the source tables under `root` (one Parquet file
 or folder per table), runs one job of the warehouse and returns its result
 as a DataFrame.  Optional parameters default to the values documented on
-each function.  Jobs that write (landing, staging, the warehouse build) write
-under a fresh folder in the session's shared work folder
-(`spark.checkpoint.dir`) and return what they wrote or their report.
+each function.  Jobs that write (landing, staging, the warehouse build) return
+what they wrote or their report.  They write to the folders given as
+`staging_root`, `landing_root` and `warehouse_root`, where the next run continues;
+without these, to a fresh folder in the session's shared work folder
+(`spark.checkpoint.dir`), with the state that the previous run would have left.
+With `strict`, a run that found a failure raises once its report is complete.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from spokewise.functions.time import DEFAULT_RUN_TS, as_date, data_date_for_run
-from spokewise.operators.merge import duplicate_keys, upsert
+from spokewise.operators.merge import upsert
+from spokewise.operators.quality import fail_on_violations
 from spokewise.plans import analysis as A
 from spokewise.plans import checks as C
 from spokewise.plans import reports as R
@@ -23,8 +27,8 @@ from spokewise.plans.build import StoredInputs
 from spokewise.plans.build import build_warehouse as _build_warehouse
 from spokewise.plans.build import nightly_run as _nightly_run
 from spokewise.plans.inputs import StagedInputs
+from spokewise.plans.staging import fail_on_failed_tables, seed_staging, staging_store
 from spokewise.plans.staging import resume_daily_loads as _resume
-from spokewise.plans.staging import seed_staging
 from spokewise.plans.staging import stage_daily_load as _stage_daily
 from spokewise.plans.staging import stage_full_load as _stage_full
 from spokewise.plans.warehouse import Warehouse
@@ -33,7 +37,7 @@ from spokewise.sources import extract as X
 from spokewise.sources.landed import parse_currency_feed as _parse_feed
 from spokewise.sources.landed import stage_landed
 from spokewise.sources.landing import land_csv, path_exists, read_landed_csv
-from spokewise.sources.store import TableStore
+from spokewise.sources.store import TableStore, write_once
 from spokewise.sources.tables import day_slice, read_source, state_as_of
 from spokewise.specs import TABLES
 
@@ -156,8 +160,10 @@ def conform_types(spark: SparkSession, root: str) -> DataFrame:
     return C.conform_types(_inputs(spark, root))
 
 
-def run_quality_checks(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    return C.run_quality_checks(_inputs(spark, root, run_ts), run_ts)
+def run_quality_checks(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                       strict: bool = False) -> DataFrame:
+    report = C.run_quality_checks(_inputs(spark, root, run_ts), run_ts)
+    return fail_on_violations(write_once(report, "quality-report")) if strict else report
 
 
 def _models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -283,10 +289,7 @@ def upsert_staging(spark: SparkSession, root: str, day: dt.date | str = LAST_DAY
     spec = TABLES["salesorderheader"]
     source = read_source(spark, root, "salesorderheader")
     target = state_as_of(source, spec, day - dt.timedelta(days=1))
-    batch = day_slice(source, spec, day)
-    if not duplicate_keys(batch, spec.key).isEmpty():
-        return target
-    return upsert(target, batch, spec.key)
+    return upsert(target, day_slice(source, spec, day), spec.key)
 
 
 def staged_currency_rates(spark: SparkSession, root: str) -> DataFrame:
@@ -297,22 +300,28 @@ def parse_currency_feed(spark: SparkSession, root: str) -> DataFrame:
     return _parse_feed(spark.read.parquet(f"{root.rstrip('/')}/landed_objects.parquet"))
 
 
-def stage_full_load(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    store = TableStore(spark, run_dir(spark, "staging"))
-    res = _stage_full(spark, root, store, run_ts)
+def stage_full_load(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                    staging_root: str | None = None, strict: bool = False) -> DataFrame:
+    res = _stage_full(spark, root, staging_store(spark, staging_root or run_dir(spark, "staging")), run_ts)
+    if strict:
+        fail_on_failed_tables(res)
     return spark.createDataFrame(
         [(r.table_name, r.batch_rows, r.violations, r.status) for r in res],
         "table_name string, rows bigint, violations bigint, status string")
 
 
 def stage_daily_load(spark: SparkSession, root: str, day: dt.date | str | None = None,
-                     run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+                     run_ts: dt.datetime = DEFAULT_RUN_TS, staging_root: str | None = None,
+                     landing_root: str | None = None, strict: bool = False) -> DataFrame:
     """Daily load of `day` (default: the local day before run_ts) on staging as of the day before."""
     day = as_date(day) if day is not None else data_date_for_run(run_ts)
     area = run_dir(spark, "daily")
-    store = TableStore(spark, f"{area}/staging")
-    seed_staging(spark, root, store, day - dt.timedelta(days=1), run_ts)
-    res = _stage_daily(spark, root, store, f"{area}/landing", day, run_ts)
+    store = staging_store(spark, staging_root or f"{area}/staging")
+    if not store.exists("salesorderheader"):
+        seed_staging(spark, root, store, day - dt.timedelta(days=1), run_ts)
+    res = _stage_daily(spark, root, store, landing_root or f"{area}/landing", day, run_ts)
+    if strict:
+        fail_on_failed_tables(res)
     return spark.createDataFrame(
         [(r.table_name, r.status, r.batch_rows, r.staged_rows) for r in res],
         "table_name string, status string, batch_rows bigint, staged_rows bigint")
@@ -323,7 +332,7 @@ def resume_daily_loads(spark: SparkSession, root: str, last_completed: dt.date |
     """Daily loads from the day after `last_completed` to `target`, stopping at the first failed day."""
     last_completed, target = as_date(last_completed), as_date(target)
     area = run_dir(spark, "resume")
-    store = TableStore(spark, f"{area}/staging")
+    store = staging_store(spark, f"{area}/staging")
     seed_staging(spark, root, store, last_completed, run_ts)
     res = _resume(spark, root, store, f"{area}/landing", last_completed, target, run_ts)
     return spark.createDataFrame(
@@ -331,28 +340,37 @@ def resume_daily_loads(spark: SparkSession, root: str, last_completed: dt.date |
         "data_date date, tables_loaded int, tables_skipped int, tables_failed int, completed boolean")
 
 
-def build_warehouse(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                    initial: bool = True) -> DataFrame:
-    """Build every model into a fresh warehouse folder and return the warehouse tests."""
-    store = TableStore(spark, run_dir(spark, "warehouse"))
-    return _build_warehouse(_inputs(spark, root, run_ts), store, run_ts, initial=initial)
+def build_warehouse(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS, initial: bool = True,
+                    warehouse_root: str | None = None, strict: bool = False) -> DataFrame:
+    """Build every model and return the warehouse tests.
 
+    With initial=False and a `warehouse_root` that holds an earlier build, the
+    calendar is kept and the product history extended by the day's snapshot.
+    """
+    store = TableStore(spark, warehouse_root or run_dir(spark, "warehouse"))
+    report = _build_warehouse(_inputs(spark, root, run_ts), store, run_ts, initial=initial)
+    return fail_on_violations(report) if strict else report
 
-def nightly_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """The scheduled run for `run_ts`: staging seeded and the warehouse built as of the day before."""
+
+def nightly_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS, staging_root: str | None = None,
+                landing_root: str | None = None, warehouse_root: str | None = None, strict: bool = False) -> DataFrame:
+    """The scheduled run for `run_ts`, on the staging tables and the warehouse that the night before left."""
     day = data_date_for_run(run_ts)
     area = run_dir(spark, "nightly")
-    staging = TableStore(spark, f"{area}/staging")
-    warehouse = TableStore(spark, f"{area}/warehouse")
-    seed_staging(spark, root, staging, day - dt.timedelta(days=1), run_ts)
-    # The previous night's build ran on the day before, as of the end of day - 1.
-    prior = run_ts - dt.timedelta(days=1)
-    _build_warehouse(StoredInputs(spark, root, staging, prior), warehouse, prior, initial=True,
-                     snapshot_day=day - dt.timedelta(days=1))
-    res = _nightly_run(spark, root, staging, warehouse, f"{area}/landing", run_ts)
-    return spark.createDataFrame(
+    staging = staging_store(spark, staging_root or f"{area}/staging")
+    warehouse = TableStore(spark, warehouse_root or f"{area}/warehouse")
+    if not staging.exists("salesorderheader"):
+        seed_staging(spark, root, staging, day - dt.timedelta(days=1), run_ts)
+    if not warehouse.exists("dim_date"):
+        # The previous night's build ran on the day before, as of the end of day - 1.
+        prior = run_ts - dt.timedelta(days=1)
+        _build_warehouse(StoredInputs(spark, root, staging, prior), warehouse, prior, initial=True,
+                         snapshot_day=day - dt.timedelta(days=1))
+    res = _nightly_run(spark, root, staging, warehouse, landing_root or f"{area}/landing", run_ts)
+    report = spark.createDataFrame(
         [(r.stage, r.data_date, r.status, r.failures) for r in res],
         "stage string, data_date date, status string, failures bigint")
+    return fail_on_violations(report, "failures") if strict else report
 
 
 # ---- streams -------------------------------------------------------------------

@@ -7,8 +7,8 @@ violation count, zeros included, so a caller can fail a run on any non-zero
 count.  A rule whose checked value is NULL passes, as a CHECK constraint does.
 
 Row rules of one table are evaluated together in a single aggregation
-(`count_if` per rule) and unpivoted, so each table is scanned once per rule
-family.  Key checks group by the key; foreign keys are anti joins.
+(`count_if` per rule) and unpivoted.  Key checks group by the key; foreign keys
+of all tables are counted per value and meet the parents' keys in one anti join.
 """
 
 from __future__ import annotations
@@ -40,13 +40,18 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def count_rule_violations(df: DataFrame, table: str, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """(table_name, column_name, violations) for each (name, violated) rule, from one aggregation."""
+def count_rule_violations(df: DataFrame, table: str, rules: Sequence[tuple[str, Column]],
+                          families: Sequence[str] | None = None) -> DataFrame:
+    """(table_name, column_name, violations) for each (name, violated) rule, from one aggregation.
+
+    With `families`, one for each rule, the result has the column family too.
+    """
+    labels = [[F.lit(f).alias("family")] for f in families] if families else [[] for _ in rules]
     aliases = [f"r{i}" for i in range(len(rules))]
     counts = df.agg(*[F.count_if(cond).cast("bigint").alias(a) for a, (_, cond) in zip(aliases, rules)])
     stacked = F.inline(
-        F.array(*[F.struct(F.lit(name).alias("column_name"), F.col(a).alias("violations"))
-                  for a, (name, _) in zip(aliases, rules)])
+        F.array(*[F.struct(*label, F.lit(name).alias("column_name"), F.col(a).alias("violations"))
+                  for label, a, (name, _) in zip(labels, aliases, rules)])
     )
     return counts.select(F.lit(table).alias("table_name"), stacked)
 
@@ -135,6 +140,21 @@ def check_clock_ranges(tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
     return _union(frames)
 
 
+def check_row_rules(tables: Tables, names: Sequence[str], run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Every rule on single rows, as (family, table_name, column_name, violations), each table read once."""
+    frames = []
+    for t in names:
+        rules = [("not_null", c, F.col(f"`{c}`").isNull()) for c in not_null_rules(t)]
+        rules += [("range", r.column, range_violation(r)) for r in RANGE_RULES if r.table == t]
+        rules += [("domain", c, domain_violation(c, allowed)) for table, c, allowed in DOMAIN_RULES if table == t]
+        rules += [("date_order", late, ~passes(F.col(late) >= F.col(early)))
+                  for table, early, late in DATE_ORDER_RULES if table == t]
+        rules += [("clock_range", c, clock_violation(c, floor, off, run_ts))
+                  for table, c, floor, off in CLOCK_RULES if table == t]
+        frames.append(count_rule_violations(tables[t], t, [r[1:] for r in rules], [r[0] for r in rules]))
+    return _union(frames)
+
+
 def check_lengths(versions: Tables) -> DataFrame:
     """Text longer than its column's limit (counted without trailing blanks); NULL never violates.
 
@@ -166,22 +186,35 @@ def key_violations(batches: DataFrame, key: Sequence[str], batch_cols: Sequence[
     )
 
 
+def count_orphans(tables: Tables, references: Sequence[tuple[str, Sequence[str], str, Sequence[str]]]) -> DataFrame:
+    """(child_table, child_columns, parent_table, orphans) per (child, columns, parent, key columns).
+
+    Each child table is read once for all of its references, which are counted
+    per value before they meet the parents' keys, so a value that most rows
+    share is one row by then.  A reference with a NULL part is exempt.
+    """
+    def keyed(df: DataFrame, wanted: list[tuple[int, Sequence[str]]]) -> DataFrame:
+        keys = [F.struct(F.lit(i).alias("ref"), F.array(*[F.col(c).cast("string") for c in cols]).alias("key"))
+                for i, cols in wanted]
+        return df.select(F.inline(F.array(*keys))).where(F.size(F.array_compact("key")) == F.size("key"))
+
+    numbered = list(enumerate(references))
+    children = _by_table(numbered, lambda r: r[1][0])
+    parents = _by_table(numbered, lambda r: r[1][2])
+    used = _union([keyed(tables[t], [(i, r[1]) for i, r in refs]).groupBy("ref", "key").agg(F.count("*").alias("n"))
+                   for t, refs in children.items()])
+    known = _union([keyed(tables[t], [(i, r[3]) for i, r in refs]) for t, refs in parents.items()])
+    orphans = used.join(known, ["ref", "key"], "left_anti").groupBy("ref").agg(F.sum("n").alias("n"))
+    names = used.sparkSession.createDataFrame(
+        [(i, child, ",".join(cols), parent) for i, (child, cols, parent, _) in numbered],
+        "ref int, child_table string, child_columns string, parent_table string")
+    return names.join(orphans, "ref", "left").select(
+        "child_table", "child_columns", "parent_table", F.coalesce("n", F.lit(0)).cast("bigint").alias("orphans"))
+
+
 def check_foreign_keys(tables: Tables) -> DataFrame:
     """Child rows whose reference has no parent; a reference with a NULL part is exempt."""
-    frames = []
-    for fk in FOREIGN_KEYS:
-        child = tables[fk.child].select(*[F.col(c) for c in fk.columns])
-        child = child.dropna(subset=list(fk.columns))
-        parent = tables[fk.parent].select(
-            *[F.col(p).alias(c) for p, c in zip(fk.parent_key, fk.columns)]).distinct()
-        orphans = child.join(parent, list(fk.columns), "left_anti").agg(F.count("*").cast("bigint").alias("orphans"))
-        frames.append(orphans.select(
-            F.lit(fk.child).alias("child_table"),
-            F.lit(",".join(fk.columns)).alias("child_columns"),
-            F.lit(fk.parent).alias("parent_table"),
-            "orphans",
-        ))
-    return _union(frames)
+    return count_orphans(tables, [(fk.child, fk.columns, fk.parent, fk.parent_key) for fk in FOREIGN_KEYS])
 
 
 # ---- warehouse tests -------------------------------------------------------
@@ -247,15 +280,8 @@ def warehouse_key_tests(models: Tables) -> DataFrame:
 
 
 def warehouse_foreign_key_tests(models: Tables) -> DataFrame:
-    frames = []
-    for child, col, parent, key in WAREHOUSE_FOREIGN_KEYS:
-        c = models[child].select(F.col(col).alias("_ref")).where(F.col("_ref").isNotNull())
-        p = models[parent].select(F.col(key).alias("_ref")).distinct()
-        orphans = c.join(p, "_ref", "left_anti").agg(F.count("*").cast("bigint").alias("orphans"))
-        frames.append(orphans.select(
-            F.lit(child).alias("child_table"), F.lit(col).alias("child_column"),
-            F.lit(parent).alias("parent_table"), "orphans"))
-    return _union(frames)
+    references = [(child, [column], parent, [key]) for child, column, parent, key in WAREHOUSE_FOREIGN_KEYS]
+    return count_orphans(models, references).withColumnRenamed("child_columns", "child_column")
 
 
 def warehouse_tests(models: Tables) -> DataFrame:

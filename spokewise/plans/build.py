@@ -1,7 +1,7 @@
 """The warehouse build and the nightly run.
 
 `build_warehouse` writes every model as the next version of its table, in
-dependency order, then runs the warehouse tests over the written tables.
+dependency order, then runs the warehouse tests over the written tables and keeps their report.
 The calendar is generated on the initial build only; later builds keep it.
 The product history is replayed from the change log on the initial build and
 afterwards extended by the day's snapshot, never rebuilt.  Later models read
@@ -81,7 +81,7 @@ def build_warehouse(
         written[name] = store.write(name, wh.model(name))
         # Later models read the written table rather than recomputing it.
         wh.__dict__[name] = written[name]
-    return warehouse_tests(written)
+    return store.write("warehouse_tests", warehouse_tests(written))
 
 
 @dataclass

@@ -63,7 +63,10 @@ def key_batches(inputs: StagedInputs, table: str) -> tuple[DataFrame, list[str]]
     """A table's batches for key checks, and the columns naming the batch."""
     spec = TABLES[table]
     if table in TYPED_TABLES:
-        return inputs.source(table).withColumn("_batch", F.to_date("modifieddate")), ["_batch"]
+        rows = inputs.source(table)
+        if spec.change_log:  # rows equal in key and modifieddate are copies
+            rows = rows.select(*spec.key, "modifieddate")
+        return rows.withColumn("_batch", F.to_date("modifieddate")), ["_batch"]
     if table in LANDED_TABLES:
         rows = landed_rows(inputs.landed, table)
         return rows.select(F.col("object_key").alias("_batch"), *spec.columns), ["_batch"]
@@ -71,6 +74,7 @@ def key_batches(inputs: StagedInputs, table: str) -> tuple[DataFrame, list[str]]
     return feed.select(
         F.col("data_date").alias("_batch"),
         F.rtrim("currencycode").alias("currencycode"),
+        F.col("currencycode").alias("_element_code"),  # codes that differ in trailing blanks are different elements
         "name",
         "modifieddate",
     ), ["_batch"]
@@ -121,13 +125,10 @@ def run_quality_checks(inputs: StagedInputs, run_ts: dt.datetime = DEFAULT_RUN_T
                              for t in STAGING_TABLES])
     ).withColumn("violations", F.col("duplicate_keys") + F.col("null_keys"))
     parts = [
-        fam(check_not_null(inputs), "not_null", "table_name", "column_name", "violations"),
+        Q.check_row_rules(_StagedWithFeed(inputs), STAGING_TABLES, run_ts).select(
+            "family", "table_name", F.col("column_name").alias("rule"), "violations"),
         fam(keys, "primary_key", "table_name", "rule", "violations"),
         fam(check_foreign_keys(inputs), "foreign_key", "child_table", "child_columns", "orphans"),
-        fam(check_ranges(inputs), "range", "table_name", "column_name", "violations"),
-        fam(check_domains(inputs), "domain", "table_name", "column_name", "violations"),
-        fam(check_date_order(inputs), "date_order", "table_name", "column_name", "violations"),
-        fam(check_clock_ranges(inputs, run_ts), "clock_range", "table_name", "column_name", "violations"),
         fam(conform_types(inputs), "length", "table_name", "column_name", "violations"),
     ]
     return reduce(DataFrame.unionByName, parts).withColumn("failed", F.col("violations") > 0)

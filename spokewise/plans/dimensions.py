@@ -31,6 +31,11 @@ def audit(df: DataFrame, run_ts: dt.datetime) -> DataFrame:
     return df.withColumns({"created_at": now, "updated_at": now})
 
 
+def keys_of(staged: DataFrame, column: str, natural: str, surrogate: str) -> DataFrame:
+    """The natural and surrogate keys of the dimension built from `staged`, without its attributes."""
+    return staged.select(F.col(column).alias(natural), surrogate_key(column).alias(surrogate))
+
+
 def date_key(c: str | Column) -> Column:
     """yyyyMMdd integer key of a date or a midnight timestamp."""
     c = F.col(c) if isinstance(c, str) else c

@@ -5,8 +5,9 @@ day's changes.  Tables load parents before children.  Each batch is checked
 row by row against the staging rules (required columns, unique keys, text
 lengths, ranges, code lists, date order, clock bounds and foreign keys to the
 parent's content); a batch with any violating row fails and its staging
-table keeps its previous version.  A daily batch that passes is landed as a
-write-once CSV object and upserted by key into a new version of its table.
+table keeps its previous content.  A daily batch that passes is landed as a
+write-once CSV object and upserted by key; only the batch's rows are written.
+Every load records its manifest: the rows that each table had for the day.
 
 The loop over tables runs on the driver and issues one small job per table
 (its counts and its write); the rows themselves never leave the executors.
@@ -129,6 +130,26 @@ def daily_batch(spark: SparkSession, root: str, table: str, day: dt.date) -> Dat
 
 # ---- loads -----------------------------------------------------------------------
 
+MANIFEST = "extract_manifest"
+
+
+def staging_store(spark: SparkSession, root: str) -> TableStore:
+    """The staging tables under `root`, each with its primary key."""
+    keys = {t: TABLES[t].key for t in STAGING_TABLES}
+    return TableStore(spark, root, keys | {MANIFEST: ("table_name", "data_date")})
+
+
+def record_manifest(store: TableStore, day: dt.date, results: list[TableResult]) -> None:
+    """Note per table and day whether there was anything to load; a repeated load replaces its entries."""
+    rows = store.spark.createDataFrame(
+        [(r.table_name, day, r.batch_rows, "success" if r.batch_rows else "skipped") for r in results],
+        "table_name string, data_date date, row_count bigint, status string").coalesce(1)
+    if store.exists(MANIFEST):
+        store.load(MANIFEST, rows)
+    else:
+        store.write(MANIFEST, rows)
+
+
 
 @dataclass
 class TableResult:
@@ -161,6 +182,7 @@ def stage_full_load(
         else:
             staged = store.read(t).count() if store.exists(t) else 0
             results.append(TableResult(t, "failed", keys, staged, violations))
+    record_manifest(store, as_of or data_date_for_run(run_ts), results)
     return results
 
 
@@ -200,11 +222,12 @@ def stage_daily_load(
         if violations:
             results.append(TableResult(t, "failed", keys, target.count(), violations))
             continue
-        merged = upsert(target, batch.select(*[c for c in spec.columns if c in batch.columns]), spec.key)
-        merged = merged.withColumn("created_at", F.coalesce(F.col("created_at"), load_time))
-        written = store.write(t, merged.sortWithinPartitions(*spec.key))
-        content[t] = written
-        results.append(TableResult(t, "loaded", keys, written.count(), 0))
+        rows = batch.select(*[F.col(f"`{c}`") for c in spec.columns if c in batch.columns])
+        known = target.join(rows.select(*spec.key), list(spec.key), "left_semi").select(*[f"`{c}`" for c in target.columns])
+        merged = upsert(known, rows, spec.key).withColumn("created_at", F.coalesce(F.col("created_at"), load_time))
+        content[t] = store.load(t, merged)
+        results.append(TableResult(t, "loaded", keys, content[t].count(), 0))
+    record_manifest(store, day, results)
     return results
 
 

@@ -76,10 +76,20 @@ class Warehouse:
             return self._product_dim
         return D.dim_product(self.inputs.source("product"))
 
+    # Facts need only the keys of customers and salespeople, not the joins behind their attributes.
+
+    @cached_property
+    def customer_keys(self) -> DataFrame:
+        return D.keys_of(self.inputs["sales_customer"], "customerid", "nk_customer", "customer_id")
+
+    @cached_property
+    def sales_person_keys(self) -> DataFrame:
+        return D.keys_of(self.inputs["salesperson"], "businessentityid", "nk_sales_person", "sales_person_id")
+
     def _fact_order(self, corrected: bool) -> DataFrame:
         i = self.inputs
         return T.fact_order(
-            i["salesorderheader"], i["salesorderdetail"], self.dim_date, self.dim_customer, self.dim_sales_person,
+            i["salesorderheader"], i["salesorderdetail"], self.dim_date, self.customer_keys, self.sales_person_keys,
             self.dim_sales_territory, self.dim_ship_method, self.dim_currency_rate, self.dim_special_offer,
             self.dim_product, self.run_ts, corrected=corrected,
         )
@@ -100,12 +110,12 @@ class Warehouse:
 
     @cached_property
     def fact_sales_quota_history(self) -> DataFrame:
-        return T.fact_sales_quota_history(self.inputs["salespersonquotahistory"], self.dim_sales_person,
+        return T.fact_sales_quota_history(self.inputs["salespersonquotahistory"], self.sales_person_keys,
                                           self.dim_date, self.run_ts)
 
     @cached_property
     def fact_sales_territory_history(self) -> DataFrame:
-        return T.fact_sales_territory_history(self.inputs["salesterritoryhistory"], self.dim_sales_person,
+        return T.fact_sales_territory_history(self.inputs["salesterritoryhistory"], self.sales_person_keys,
                                               self.dim_sales_territory, self.dim_date, self.run_ts)
 
     # Models in build order: the calendar, the dimension chain, the product history, the facts.

@@ -98,9 +98,12 @@ def parse_csv_objects(objects: DataFrame, spec: TableSpec) -> DataFrame:
         "object_key",
         "data_date",
         "record_no",
-        F.array(*[F.col(f"_f.c{i}") for i in range(width)]).alias("fields"),
-        F.transform(F.array(*[F.col(f"_h.c{i}") for i in range(width)]), lambda h: F.lower(F.trim(h))).alias(
-            "header"),
+        # As a generated row the two arrays stay columns; as plain expressions the optimizer
+        # would repeat them, with all their fields, in every use below.
+        F.inline(F.array(F.struct(
+            F.array(*[F.col(f"_f.c{i}") for i in range(width)]).alias("fields"),
+            F.transform(F.array(*[F.col(f"_h.c{i}") for i in range(width)]), lambda h: F.lower(F.trim(h))).alias("header"),
+        ))),
     )
     types = spec.types
     cols = []

@@ -1,39 +1,70 @@
-"""Versioned Parquet tables.
-
-A table lives in <root>/<name>/v=<n>/; a write always creates the next
-version and the newest complete version (one with a _SUCCESS marker) is the
-table.  Readers never see a half-written version, a job can read a table
-while writing its replacement, and a failed load leaves the previous version
-as the table.  Reading a written version back also cuts the lineage of long
-loops of loads.
+"""Versioned Parquet tables with appended changes.
+
+A table lives in <root>/<name>/.  A whole write creates the folder v=<n>, a load
+of changed rows the folder load=<n>; numbers only grow, and a folder counts once
+its _SUCCESS marker exists.  The table is its newest version with the later
+loads applied: a changed row replaces the stored row of its key.  So a load costs
+what its batch costs, readers never see a half-written folder, and a failed load
+leaves the table as it was.  After `COMPACT_AFTER` loads the table is written
+whole again, which bounds what a reader has to merge.  Superseded folders stay
+for running readers; the platform's retention rules remove them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from spokewise.operators.merge import latest_per_key
+from spokewise.session import run_dir
+
+COMPACT_AFTER = 30
+
+
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written to the shared work folder and read back, so that several uses compute it once."""
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
+    """Tables under `root`; `keys` names the key columns of tables that take loads of changed rows."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Mapping[str, Sequence[str]] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keys = keys or {}
 
     def _fs(self, path: str):
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
-    def versions(self, name: str) -> list[int]:
+    def _numbers(self, name: str, kind: str, complete: bool = True) -> list[int]:
         p, fs = self._fs(f"{self.root}/{name}")
         if not fs.exists(p):
             return []
         out = []
         for status in fs.listStatus(p):
             base = status.getPath().getName()
-            if base.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(base[2:]))
+            if base.startswith(f"{kind}=") and (not complete or fs.exists(status.getPath().suffix("/_SUCCESS"))):
+                out.append(int(base[len(kind) + 1 :]))
         return sorted(out)
 
+    def _next(self, name: str) -> int:
+        # Folders of writes that died count too, so they never block a later write.
+        return max([0, *self._numbers(name, "v", False), *self._numbers(name, "load", False)]) + 1
+
+    def versions(self, name: str) -> list[int]:
+        return self._numbers(name, "v")
+
+    def loads(self, name: str) -> list[int]:
+        """The loads that are not yet part of the newest version."""
+        newest = max(self.versions(name), default=0)
+        return [n for n in self._numbers(name, "load") if n > newest]
+
     def exists(self, name: str) -> bool:
         return bool(self.versions(name))
 
@@ -44,11 +75,27 @@ class TableStore:
         return f"{self.root}/{name}/v={v[-1]}"
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        stored, loads = self.spark.read.parquet(self.path(name)), self.loads(name)
+        if not loads:
+            return stored
+        key, table = list(self.keys[name]), f"{self.root}/{name}"
+        changes = self.spark.read.option("basePath", table).parquet(*[f"{table}/load={n}" for n in loads])
+        changes = latest_per_key(changes, key, "load")
+        kept = stored.join(changes.select(*key), key, "left_anti")
+        columns = [f"`{c}`" for c in stored.columns]
+        return kept.select(*columns).union(changes.select(*columns))
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write `df` as the next version of `name` and return the written table."""
-        v = self.versions(name)
-        path = f"{self.root}/{name}/v={(v[-1] + 1) if v else 1}"
+        path = f"{self.root}/{name}/v={self._next(name)}"
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
+
+    def load(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store changed or new rows, one per key and with every column, and return the table."""
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{name}/load={self._next(name)}")
+        return self.compact(name) if len(self.loads(name)) >= COMPACT_AFTER else self.read(name)
+
+    def compact(self, name: str) -> DataFrame:
+        """Write the table with all its loads as one new version."""
+        return self.write(name, self.read(name))
