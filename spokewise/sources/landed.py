@@ -77,8 +77,9 @@ def _convert(raw: Column, dtype: str, name: str) -> Column:
 
 
 # Undeclared columns that an object may have beside the declared ones.  A declared
-# column that is not found, also behind more of them, is an error.
-SPARE_COLUMNS = 32
+# column that is not found, also behind more of them, is an error.  Every field costs
+# time on every record, so there are few.
+SPARE_COLUMNS = 4
 
 
 def parse_csv_objects(objects: DataFrame, spec: TableSpec) -> DataFrame:
