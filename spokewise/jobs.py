@@ -402,4 +402,8 @@ def stream_cart_item_counts(spark: SparkSession, root: str) -> DataFrame:
     """Hourly cart additions per product with the seven-day lateness bound applied per arrival."""
     from spokewise.streaming import jobs as S
 
-    return S.cart_item_counts(read_source(spark, root, "shoppingcartitem"))
+    area = run_dir(spark, "stream-counts")
+    q = S.cart_item_counts_stream(S.read_table_stream(spark, root, "shoppingcartitem"), f"{area}/sink",
+                                  f"{area}/checkpoint")
+    q.awaitTermination()
+    return S.read_cart_item_counts(spark, f"{area}/sink", ended=True)

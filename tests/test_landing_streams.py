@@ -84,3 +84,28 @@ def test_cart_counts_drop_rows_later_than_the_bound(spark):
     out = {(r.productid, r.window_start): (r.items, r.quantity)
            for r in S.cart_item_counts(spark.createDataFrame(rows, spec.ddl)).collect()}
     assert out == {(9, D(2024, 1, 10, 5)): (1, 2), (9, D(2024, 1, 3, 5)): (1, 4)}
+
+
+def test_cart_counts_stream_emits_each_hour_once_across_restarts(spark, scratch_dir):
+    spec = TABLES["shoppingcartitem"]
+    batches = [
+        [(1, "a", 2, 9, D(2024, 1, 1, 5, 30), D(2024, 1, 1, 6)), (2, "a", 1, 9, D(2024, 1, 1, 5, 50), D(2024, 1, 1, 7))],
+        [(1, "a", 2, 9, D(2024, 1, 1, 5, 30), D(2024, 1, 8, 4)),     # delivered again while its hour is open
+         (3, "a", 5, 9, D(2024, 1, 1, 5, 40), D(2024, 1, 8, 5)),     # late, within the bound
+         (4, "b", 1, 8, D(2024, 1, 8, 6, 0), D(2024, 1, 8, 6))],     # closes the first hour
+        [(2, "a", 1, 9, D(2024, 1, 1, 5, 50), D(2024, 1, 9, 1)),     # delivered again after its hour closed
+         (5, "b", 7, 8, D(2024, 1, 1, 5, 59), D(2024, 1, 9, 2)),     # too late for the row of an earlier batch
+         (6, "b", 1, 8, None, D(2024, 1, 9, 3))],
+    ]
+    src, sink, emitted = f"{scratch_dir}/src/shoppingcartitem.parquet", f"{scratch_dir}/sink", []
+    for rows in batches:
+        spark.createDataFrame(rows, spec.ddl).coalesce(1).write.mode("append").parquet(src)
+        S.cart_item_counts_stream(S.read_table_stream(spark, f"{scratch_dir}/src", "shoppingcartitem"), sink,
+                                  f"{scratch_dir}/ckpt").awaitTermination()
+        emitted.append(sorted(tuple(r) for r in S.read_cart_item_counts(spark, sink).collect()))
+    hour = (9, D(2024, 1, 1, 5), 3, 8)
+    assert emitted == [[], [hour], [hour]]
+    ended = {tuple(r) for r in S.read_cart_item_counts(spark, sink, ended=True).collect()}
+    at_once = spark.createDataFrame([r for rows in batches for r in rows], spec.ddl)
+    assert ended == {tuple(r) for r in S.cart_item_counts(at_once).collect()}
+    assert hour in ended and (8, D(2024, 1, 8, 6), 1, 1) in ended
