@@ -6,6 +6,8 @@ and every slot keeps its earliest point.  Two bags share a slot's point with a
 probability equal to their weighted Jaccard similarity.  Later points than the
 signature's worst slot are never drawn, which is what makes this fast.  Bands of
 slots propose pairs; the overlap of the two bags is then counted exactly.
+Members of large bands are compared in blocks, so that the number of rows stays
+far below the number of pairs.
 """
 
 from __future__ import annotations
@@ -30,9 +32,10 @@ SLOTS = BANDS * BAND_SLOTS
 CHUNK = 100_000
 # Texts whose fingerprints a task holds at once.
 SLICE = 500
-# Bands with at most this many texts are finished by comparing the unmatched ones
-# with all the others; the number grows fourfold with each round.
+# Bands with at most this many texts are finished pair by pair, larger ones block by block.
 SMALL_BAND = 32
+# Bag elements in one side of a block, 4 MB.
+BLOCK_ELEMENTS = 1_000_000
 # Ids of compared documents broadcast at once, 8 MB; beyond that their bags are found by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -122,6 +125,78 @@ def _judge(pairs: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a", "b", similar.alias("similar"))
 
 
+def links_in_block(ids: np.ndarray, bags: list[np.ndarray], unlike: np.ndarray, left: np.ndarray, right: np.ndarray,
+                   similarity: float) -> list[tuple[int, int]]:
+    """Links that connect the unlike texts of `left` with all texts of `right` they resemble, directly or through others.
+
+    The texts that are not `unlike` are known to be connected with each other.
+    """
+    sizes = np.array([b.size for b in bags])
+    order = np.argsort(sizes, kind="stable")
+    ids, sizes, unlike, left, right = (x[order] for x in (ids, sizes, unlike, left, right))
+    elements = np.unique(np.concatenate([bags[i] for i in order]), return_inverse=True)[1]
+    owner = np.repeat(np.arange(ids.size), sizes)
+    # A text whose elements are mostly its own resembles no other; without it, others may stand alone too.
+    while True:
+        common = np.bincount(elements)[elements] > 1 if elements.size else np.zeros(0, dtype=bool)
+        elements, owner = elements[common], owner[common]
+        possible = np.bincount(owner, minlength=ids.size) >= similarity * sizes
+        if possible[owner].all():
+            break
+        elements, owner = elements[possible[owner]], owner[possible[owner]]
+    compared = np.flatnonzero(right & possible)
+    of_right = right[owner]
+    elements_right, ends = elements[of_right], np.cumsum(np.bincount(owner[of_right], minlength=ids.size)[compared])
+    ends, sizes_right = np.append(0, ends), sizes[compared]
+    starts = np.searchsorted(owner, np.arange(ids.size + 1))
+    group = np.where(unlike, np.arange(ids.size), -1)
+    held = np.zeros(elements.max(initial=0) + 1, dtype=bool)
+    links = []
+    for i in np.flatnonzero(left & unlike & possible):
+        # Bags of too different size cannot reach the limit.
+        low, high = np.searchsorted(sizes_right, similarity * sizes[i]), np.searchsorted(similarity * sizes_right, sizes[i], side="right")
+        if (group[compared[low:high]] == group[i]).all():
+            continue
+        own = elements[starts[i] : starts[i + 1]]
+        held[own] = True
+        counts = np.append(0, np.cumsum(held[elements_right[ends[low] : ends[high]]]))
+        held[own] = False
+        shared = np.diff(counts[ends[low : high + 1] - ends[low]])
+        similar = compared[low:high][shared >= similarity * (sizes[i] + sizes_right[low:high] - shared)]
+        groups, at = np.unique(group[similar], return_index=True)
+        for other, k in zip(groups, similar[at], strict=True):
+            if other != group[i]:
+                links.append((int(ids[i]), int(ids[k])))
+        group[np.isin(group, groups)] = group[i]
+    return links
+
+
+def _links_of_large_bands(led: DataFrame, unlike: DataFrame, bags: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between members of large bands that are unlike their band's first document and all other members.
+
+    Bands with the same first document are searched as one.  Members are dealt
+    to parts of limited size, and each pair of parts is compared in a task.
+    """
+    members = led.select("a", "doc_id").distinct().join(unlike.withColumn("unlike", F.lit(True)), ["a", "doc_id"], "left")
+    members = written(members.select("a", "doc_id", F.coalesce("unlike", F.lit(False)).alias("unlike"))
+                      .join(bags.select("doc_id", F.size("bag").alias("size")).distinct(), "doc_id"), "large-bands")
+    parts = (members.groupBy("a").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("parts"), F.max("unlike").alias("open"))
+             .where("open").select("a", "parts"))
+    dealt = members.drop("size").join(parts, "a").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+    every = F.sequence(F.lit(0), F.col("parts") - 1)
+    as_right = F.transform(every, lambda k: F.struct(k.alias("i"), F.col("part").alias("j")))
+    as_left = F.transform(every, lambda k: F.struct(F.col("part").alias("i"), k.alias("j")))
+    cells = F.when(F.col("unlike"), F.array_union(as_right, as_left)).otherwise(as_right)
+
+    def links(key: tuple, cell: pd.DataFrame) -> pd.DataFrame:
+        part = cell["part"].to_numpy()
+        found = links_in_block(cell["doc_id"].to_numpy(), list(cell["bag"]), cell["unlike"].to_numpy(), part == key[1], part == key[2], similarity)
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return (dealt.join(bags, "doc_id").select("a", "doc_id", "unlike", "part", "bag", F.explode(cells).alias("cell"))
+            .groupBy("a", "cell.i", "cell.j").applyInPandas(links, "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = MIN_SIMILARITY) -> DataFrame:
     """(doc_id, class_id) for every document that repeats or resembles one with a smaller id.
 
@@ -146,30 +221,21 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = MIN_SIMILARITY)
                      .select(F.col("doc_id").alias("b"), F.col("first").alias("a")).distinct(), "exact-copies")
     # Copies are represented by the first of them; only different texts are compared.
     texts = table.join(copies.select(F.col("b").alias("doc_id")), "doc_id", "left_anti")
-    members, rest_pairs = texts.select("doc_id", F.explode("bands").alias("band")), None
-    judged, linked, small = None, copies.select("a", "b"), SMALL_BAND
-    while True:
-        # Each member of a band is compared with the band's first document, never all with all.
-        lead = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-        led = written(members.join(lead, "band"), "bands")
-        pairs = led.where("doc_id > a").select("a", F.col("doc_id").alias("b"))
-        pairs = (pairs if rest_pairs is None else pairs.unionByName(rest_pairs)).distinct()
-        if judged is not None:
-            pairs = pairs.join(judged.select("a", "b"), ["a", "b"], "left_anti")
-        new = written(_judge(pairs, table.select("doc_id", "bag"), similarity), "judged-pairs")
-        if new.isEmpty():
-            break
-        judged = new if judged is None else judged.unionByName(new)
-        linked = linked.unionByName(new.where("similar").select("a", "b"))
-        # Members unlike their band's first document meet all others of a small
-        # band; in a large one they form the band anew, without those it matched.
-        unlike = judged.where("not similar").select("a", F.col("b").alias("doc_id"))
-        rest = led.join(unlike, ["a", "doc_id"], "left_semi")
-        others = led.where(F.col("n") <= small).select("band", F.col("doc_id").alias("other"))
-        rest_pairs = (rest.join(others, "band").where("doc_id != other")
-                      .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")))
-        members = rest.where(F.col("n") > small).select("doc_id", "band")
-        small *= 4
+    bags, members = table.select("doc_id", "bag"), texts.select("doc_id", F.explode("bands").alias("band"))
+    # Each member of a band is compared with the band's first document.
+    lead = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    led = written(members.join(lead, "band"), "bands")
+    pairs = led.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    judged = written(_judge(pairs, bags, similarity), "judged-pairs")
+    # Members unlike it meet all others of the band, those that matched it included.
+    unlike = judged.where("not similar").select("a", F.col("b").alias("doc_id"))
+    small = led.where(F.col("n") <= SMALL_BAND)
+    pairs = (small.join(unlike, ["a", "doc_id"], "left_semi").join(small.select("band", F.col("doc_id").alias("other")), "band")
+             .where("doc_id != other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+             .join(judged.select("a", "b"), ["a", "b"], "left_anti"))
+    linked = (copies.select("a", "b").unionByName(judged.where("similar").select("a", "b"))
+              .unionByName(_judge(pairs, bags, similarity).where("similar").select("a", "b"))
+              .unionByName(_links_of_large_bands(led.where(F.col("n") > SMALL_BAND), unlike, bags, similarity)))
     return connected_components(linked).select(F.col("node").alias("doc_id"), F.col("root").alias("class_id"))
 
 

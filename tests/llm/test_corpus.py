@@ -92,6 +92,27 @@ def test_near_copies_share_a_class_and_others_do_not(docs, empty):
     assert near_duplicates.keep_one_of_each(empty).count() == 0
 
 
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_ELEMENTS, 30_000])
+def test_large_group_of_unequal_near_copies_has_the_classes_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ELEMENTS", block)
+    rng, base, texts = random.Random(6), words(6, 400), []
+    for i in range(300):
+        text = list(base)
+        for k in rng.sample(range(400), 5 if i == 0 else rng.randint(0, 12)):
+            text[k] = f"edit{i}"
+        texts.append(text)
+    bags = [Counter(zip(*(t[k:] for k in range(5)), strict=False)) for t in texts]
+    root = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            shared = sum((bags[a] & bags[b]).values())
+            if root[a] != root[b] and shared >= 0.8 * (2 * 396 - shared):
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string"))
+    assert {r.doc_id: r.class_id for r in found.collect()} == {i: r for i, r in enumerate(root) if r != i}
+
+
 def test_signature_estimates_weighted_similarity():
     a, b = Counter({i: 1 + i % 5 for i in range(500)}), Counter({i: 1 + i % 3 for i in range(60, 560)})
     exact = sum((a & b).values()) / sum((a | b).values())
