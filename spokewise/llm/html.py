@@ -1,9 +1,11 @@
 """Main text of web pages by tag-path ratios.
 
-Text nodes are grouped by their path of tags from the root.  A path that carries
-much text and punctuation per node is prose; menus, buttons and labels are many
-nodes of little text.  The scores of paths are smoothed over the section that
-holds them, so a heading or a one-word paragraph stands or falls with its article.
+Text nodes are grouped by their path of tags and classes from the root.  A path
+that carries much text and punctuation per node is prose; menus, buttons and
+labels are many nodes of little text.  The scores of paths are smoothed over the
+section that holds them, so a heading or a one-word paragraph stands or falls with
+its article.  What an element is called, such as article, nav or "sidebar", weighs
+its section's score but never decides alone.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,30 +21,61 @@ from pyspark.sql import functions as F
 
 from spokewise.llm.tables import read_table
 
-# Elements that never hold article text.
-SKIPPED = frozenset("aside button dialog embed footer form head iframe menu nav noscript object script select style svg template textarea".split())
+# Elements whose text is not part of the page's running text.
+SKIPPED = frozenset("button embed head iframe noscript object script select style svg template textarea".split())
 # Elements that start and end a block of text.
 BLOCKS = frozenset(("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
                     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul").split())
 SECTIONS = frozenset("article body div main section td".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in a class, id or role that mark an element as page furniture.
+# Names in a class, id or role that speak for page furniture.
 FURNITURE = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|nav\w*"
-    r"|newsletter|notices?|popup|promo\w*|related|respond|search|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])")
+    r"(?i)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
+    r"|newsletter|notices?|popup|promo\w*|related|respond|search|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+# Factors on a section's score: for an article or main element, for furniture by tag, by a whole name and by a part of a class name.
+ARTICLE, BY_TAG, BY_NAME, BY_PART = 8.0, 1 / 20_000, 1 / 200, 1 / 4
 PUNCTUATION = re.compile(r"[.,;:!?…。，、؟।]")
-# Share of the best section's score below which a section is not main text.
+# Share of the best section's score below which a path is not main text.
 LEAST_SHARE = 0.3
+# Score of one neutral character; a page whose best section has less is all furniture.
+LEAST_SCORE = 1.0
+
+
+def _name_weight(tag: str, attrs: list[tuple[str, str | None]]) -> float:
+    """What the class, id and role of a grouping element say about its text."""
+    if tag not in BLOCKS or tag in ("html", "body", "article", "main", "p", "h1", "h2", "h3", "h4", "h5", "h6"):
+        return 1.0
+    weight = 1.0
+    for key, value in attrs:
+        if value and key in ("class", "id", "role"):
+            for name in value.split():
+                if FURNITURE.fullmatch(name):
+                    return BY_NAME
+                if key == "class" and any(map(FURNITURE.fullmatch, re.split("[_-]", name))):
+                    weight = BY_PART
+    return weight
+
+
+class _Element(NamedTuple):
+    tag: str
+    path: str
+    section: tuple[str, float]  # path and weight of the section that holds its text
+    in_article: bool
+    skipped: bool
+
+
+ROOT = _Element("", "", ("", 1.0), False, False)
 
 
 class _Nodes(HTMLParser):
-    """Collects (block number, section path, tag path, text) of every text node outside page furniture."""
+    """Collects (block number, section, tag path, text) of every text node that is not skipped."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []  # tag, and whether it or an ancestor is skipped
+        self.open: list[_Element] = []
         self.block = 0
-        self.nodes: list[tuple[int, str, str, str]] = []
+        self.nodes: list[tuple[int, tuple[str, float], str, str]] = []
 
     def _close(self, depth: int) -> None:
         del self.open[depth:]
@@ -58,36 +92,36 @@ class _Nodes(HTMLParser):
             # A block ends an open paragraph; an item or cell ends the one before it.
             ends = ("p", tag) if tag in ("li", "dd", "dt", "tr", "td", "th") else ("p",)
             for depth in range(len(self.open) - 1, -1, -1):
-                name = self.open[depth][0]
+                name = self.open[depth].tag
                 if name in ends:
                     self._close(depth)
                     break
                 if name in BLOCKS:
                     break
-        inside = {name for name, _ in self.open} if tag == "header" else ()
-        skip = bool(self.open and self.open[-1][1]) or tag in SKIPPED or tag == "header" and not {"article", "main"} & set(inside)
-        if not skip and tag not in ("html", "body", "article", "main"):
-            skip = any(v and k in ("class", "id", "role") and FURNITURE.search(v) for k, v in attrs)
-        self.open.append((tag, skip))
+        above = self.open[-1] if self.open else ROOT
+        path = f"{above.path}/{tag}" + "".join(f".{v}" for k, v in attrs if k == "class" and v)
+        weight = _name_weight(tag, attrs)
+        if tag in FURNITURE_TAGS or tag == "header" and not above.in_article:
+            weight = BY_TAG
+        article = tag in ("article", "main") and not above.in_article
+        # The outermost article holds its own sections, but not the furniture in it; elsewhere the innermost section counts.
+        own = article or weight < BY_PART or not above.in_article and (tag in SECTIONS or weight < 1)
+        section = (path, above.section[1] * weight * (ARTICLE if article else 1.0)) if own else above.section
+        self.open.append(_Element(tag, path, section, above.in_article or article, above.skipped or tag in SKIPPED))
 
     def handle_endtag(self, tag):
         for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
+            if self.open[depth].tag == tag:
                 del self.open[depth:]
                 break
-            if self.open[depth][0] in SECTIONS and tag not in BLOCKS:
+            if self.open[depth].tag in SECTIONS and tag not in BLOCKS:
                 break
         self.block += tag in BLOCKS
 
     def handle_data(self, data):
-        if self.open and self.open[-1][1]:
-            return
-        tags = [name for name, _ in self.open]
-        # The outermost article holds its own sections; elsewhere the innermost section counts.
-        own = next((i for i, t in enumerate(tags) if t in ("article", "main")), None)
-        if own is None:
-            own = max((i for i, t in enumerate(tags) if t in SECTIONS), default=-1)
-        self.nodes.append((self.block, "/".join(tags[: own + 1]), "/".join(tags), data))
+        within = self.open[-1] if self.open else ROOT
+        if not within.skipped:
+            self.nodes.append((self.block, within.section, within.path, data))
 
 
 def main_text(html: str | None) -> str:
@@ -97,26 +131,30 @@ def main_text(html: str | None) -> str:
     parser = _Nodes()
     parser.feed(html)
     parser.close()
-    stats: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0])
+    stats: dict[tuple[tuple[str, float], str], list[int]] = defaultdict(lambda: [0, 0, 0])
     for _, section, path, text in parser.nodes:
         if text.strip():
             of_path = stats[section, path]
             of_path[0] += 1
             of_path[1] += len(text)
             of_path[2] += len(PUNCTUATION.findall(text))
-    # Text ratio times punctuation ratio of each path, smoothed by its weight in the section's text.
-    total: dict[str, float] = defaultdict(float)
-    length: dict[str, int] = defaultdict(int)
-    for (section, _), (n, chars, marks) in stats.items():
-        total[section] += chars * (chars / n) * (1 + marks / n)
+    # Text ratio times punctuation ratio of each path, and their mean by text over the section.
+    ratio = {key: chars / n * (1 + marks / n) for key, (n, chars, marks) in stats.items()}
+    total: dict[tuple[str, float], float] = defaultdict(float)
+    length: dict[tuple[str, float], int] = defaultdict(int)
+    for (section, path), (_, chars, _) in stats.items():
+        total[section] += chars * ratio[section, path]
         length[section] += chars
-    score = {s: total[s] / length[s] * length[s] ** 0.5 for s in total}
-    best = max(score.values(), default=0.0)
-    articles = [s for s in score if s.rsplit("/", 1)[-1] in ("article", "main")]
-    chosen = set(articles) or {s for s, v in score.items() if v >= LEAST_SHARE * best}
+    mean = {s: total[s] / length[s] for s in total}
+    scale = {s: s[1] * length[s] ** 0.5 for s in total}
+    best = max((mean[s] * scale[s] for s in total), default=0.0)
+    if best < LEAST_SCORE:
+        return ""
+    chosen = {(s, path) for (s, path), own in ratio.items() if scale[s] * (own + mean[s]) / 2 >= LEAST_SHARE * best}
+    # White space between chosen nodes keeps their words apart.
     blocks: dict[int, list[str]] = defaultdict(list)
-    for block, section, _, text in parser.nodes:
-        if section in chosen:
+    for block, section, path, text in parser.nodes:
+        if (section, path) in chosen or not text.strip():
             blocks[block].append(text)
     return " ".join(filter(None, (" ".join("".join(parts).split()) for parts in blocks.values())))
 

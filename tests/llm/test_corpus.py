@@ -183,6 +183,15 @@ def test_main_text_leaves_out_page_furniture():
     assert html.main_text(None) == html.main_text("<nav>x") == ""
 
 
+def test_main_text_follows_the_scores_and_not_the_names_of_elements():
+    story = "<p>The river rose in the night, and the town woke to water. Nobody had seen it so high; the old bridge held.</p>" * 6
+    want = " ".join(["The river rose in the night, and the town woke to water. Nobody had seen it so high; the old bridge held."] * 6)
+    teasers = "<article><a>More news</a></article><article><a>Sport today</a></article>"
+    assert html.main_text(f"<body><div class='story'>{story}</div>{teasers}</body>") == want
+    assert html.main_text(f"<body><div class='content-sidebar-wrap'><main>{story}</main></div><div class='ad'>Buy now.</div></body>") == want
+    assert html.main_text(f"<body><main><h2 id='search-algorithms'>Search</h2><div id='navier-stokes'>{story}</div></main></body>") == f"Search {want}"
+
+
 def test_language_is_learned_from_text_alone(spark):
     texts = [(i, " ".join(random.Random(i).choices(["the", "house", "with", "thing"] if i % 2 else ["der", "haus", "und", "ding"], k=20)),
               "en" if i % 2 else "de") for i in range(120)]
