@@ -23,6 +23,8 @@ from spokewise.llm.tables import read_table
 
 # Elements whose text is not part of the page's running text.
 SKIPPED = frozenset("button embed head iframe noscript object script select style svg template textarea".split())
+# Elements that a head can hold; any other ends it.
+OF_HEAD = frozenset("base link meta noscript object script style template title".split())
 # Elements that start and end a block of text.
 BLOCKS = frozenset(("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
                     " header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul").split())
@@ -81,7 +83,14 @@ class _Nodes(HTMLParser):
         del self.open[depth:]
         self.block += 1
 
+    def _end_head(self) -> None:
+        tags = [e.tag for e in self.open]
+        if "head" in tags:
+            self._close(tags.index("head"))
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or tag not in OF_HEAD and self.open and self.open[-1].tag == "head":
+            self._end_head()
         if tag == "br":
             self.handle_data(" ")
         if tag in VOID:
@@ -119,6 +128,8 @@ class _Nodes(HTMLParser):
         self.block += tag in BLOCKS
 
     def handle_data(self, data):
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self._end_head()
         within = self.open[-1] if self.open else ROOT
         if not within.skipped:
             self.nodes.append((self.block, within.section, within.path, data))

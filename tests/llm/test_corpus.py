@@ -192,6 +192,11 @@ def test_main_text_follows_the_scores_and_not_the_names_of_elements():
     assert html.main_text(f"<body><main><h2 id='search-algorithms'>Search</h2><div id='navier-stokes'>{story}</div></main></body>") == f"Search {want}"
 
 
+@pytest.mark.parametrize("start", ["<body>", "<div>", ""])
+def test_main_text_of_a_page_without_the_end_of_its_head(start):
+    assert html.main_text(f"<html><head><title>T</title>{start}<p>One, two.</p>") == "One, two."
+
+
 def test_language_is_learned_from_text_alone(spark):
     texts = [(i, " ".join(random.Random(i).choices(["the", "house", "with", "thing"] if i % 2 else ["der", "haus", "und", "ding"], k=20)),
               "en" if i % 2 else "de") for i in range(120)]
