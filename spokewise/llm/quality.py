@@ -26,10 +26,12 @@ COVERAGE = 0.75
 MAX_STEPS = 6
 # Groups with fewer texts get no estimate of their own and share the one of all texts.
 MIN_GROUP = 100
-# Least standard deviation of each statistic: most texts have no symbols and no
-# repeated lines at all, and a first one, such as a page title given twice in a
-# short text, must not make an outlier.
-LEAST_SPREAD = np.array([0.10, 0.50, 0.50, 0.50, 1.00])
+# Least standard deviation of each statistic.  The mean word length of 50 words
+# varies by 0.07 from text to text.  Most texts have no symbols and no repeats at
+# all, so the spread of these says little, and a first one must not make an outlier.
+LEAST_SPREAD = np.array([0.10, 0.07, 0.50, 0.50, 0.60])
+# Repeated words that any text may have, such as a title given twice.
+FREE_REPEATS = 20
 # Squared distance that one in 100,000 normal vectors of four statistics exceeds.
 MAX_DISTANCE = 28.5
 
@@ -68,9 +70,9 @@ def _vector(stats: str) -> list[Column]:
     """Length first, then what is judged given the length; shares are per 100 words, on a log scale."""
     s = F.col(stats)
     words = F.greatest(s["n_words"], F.lit(1)).cast("double")
-    share = lambda name: F.log1p(100 * s[name] / words)
-    return [F.log(words), F.log(F.greatest(s["word_chars"], F.lit(1)) / words), share("n_symbols"), share("n_dup_lines"),
-            share("n_repeat_words")]
+    share = lambda count: F.log1p(100 * count / words)
+    return [F.log(words), F.log(F.greatest(s["word_chars"], F.lit(1)) / words), share(s["n_symbols"]), share(s["n_dup_lines"]),
+            share(F.greatest(s["n_repeat_words"] - FREE_REPEATS, F.lit(0)))]
 
 
 def _group() -> Column:

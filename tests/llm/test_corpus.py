@@ -160,6 +160,21 @@ def test_quality_statistics_and_rules(docs, empty):
     assert quality.keep_good_documents(empty).count() == 0
 
 
+def test_each_kind_of_junk_is_rejected_and_clean_text_is_not(spark):
+    # All texts are made up for the test: clean ones, letter-spaced ones, encoded dumps and ones that repeat a part.
+    rng = random.Random(8)
+    clean = [" ".join(words(100 + i, rng.randint(60, 400))) for i in range(200)]
+    titled = [" ".join(words(i, 8)) + "\n" + " ".join(words(i, 8) + words(400 + i, 60)) for i in range(5)]
+    spaced = [" ".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=100)) for _ in range(5)]
+    dumps = [" ".join("".join(rng.choices("0123456789abcdef", k=rng.randint(20, 70))) for _ in range(80)) for _ in range(5)]
+    repeating = [" ".join(words(600 + i, 300) + words(600 + i, 300)[:80]) for i in range(5)]
+    texts = clean + titled + spaced + dumps + repeating
+    judged = quality.judge_quality(spark.createDataFrame([(i, t, "en", "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"))
+    found = {r.doc_id: r.quality for r in judged.select("doc_id", "quality").collect()}
+    assert not any(q.base_failed for q in found.values())
+    assert [i for i, q in sorted(found.items()) if not q.kept] == list(range(205, 220))
+
+
 def test_items_are_found_inside_long_documents(spark, docs, empty):
     item = rows()[8][1].split()[2000:2030]
     items = spark.createDataFrame([(1, " ".join(item).upper()), (2, " ".join(words(9, 30))), (3, None), (4, "too short")], "item_id long, text string")
