@@ -24,7 +24,8 @@ def first_documents(passages: list[bytes], documents: np.ndarray) -> list[np.nda
     sizes = np.array([len(p) for p in passages])
     starts = np.cumsum(sizes + 1) - sizes - 1
     suffixes = suffix_array(joined)
-    shared = common_prefixes(joined, suffixes, 2 * WINDOW + PASSAGE_WINDOWS)
+    # Distinct passages agree at most from within one over its end to the end of the next.
+    shared = common_prefixes(joined, suffixes, 2 * (WINDOW + PASSAGE_WINDOWS))
     groups = np.flatnonzero(shared[suffixes] < WINDOW)
     owner = np.append(np.repeat(documents, sizes + 1), np.iinfo(np.int64).max)
     least = np.minimum.reduceat(owner[suffixes], groups)

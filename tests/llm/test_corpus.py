@@ -51,6 +51,20 @@ def test_suffix_array_and_common_prefixes_equal_sorting():
             assert shared[found[k]] == next(i for i, (x, y) in enumerate(zip(a, b, strict=False)) if x != y)
 
 
+def test_windows_of_periodic_passages_get_their_first_document():
+    rng = random.Random(7)
+    for _ in range(40):
+        # Two pairs of neighbours agree from the second byte of one passage to nearly the end of the next.
+        p, q = ((("".join(rng.choices("abc-", k=rng.randint(1, 60))) * 112)[:112]).encode() for _ in range(2))
+        passages, order = list(dict.fromkeys([b"x" + p, q + b"x", b"y" + p, q + b"y"])), rng.sample(range(9), 4)
+        first: dict[bytes, int] = {}
+        for passage, doc in zip(passages, order, strict=True):
+            for k in range(len(passage) - 49):
+                first[passage[k : k + 50]] = min(doc, first.get(passage[k : k + 50], doc))
+        found = repeated_bytes.first_documents(passages, np.array(order))
+        assert [f.tolist() for f in found] == [[first[p[k : k + 50]] for k in range(len(p) - 49)] for p in passages]
+
+
 def test_automaton_finds_the_least_label_of_every_window():
     rng = np.random.default_rng(4)
     for _ in range(100):
