@@ -16,22 +16,37 @@ from spokewise.llm.tables import read_table, unused_name, written
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
+# Letters of scripts that put no spaces between words.
+UNSPACED = "".join(rf"\p{{Is{name}}}" for name in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Shingles of test items broadcast at once, about 32 MB; larger benchmarks are searched in blocks of items.
 BLOCK_SHINGLES = 1_000_000
 
 
-def shingles(text: Column, n: int = SHINGLE_WORDS) -> Column:
-    """Hashes of all runs of `n` words, ignoring case and everything but letters and digits."""
-    words = F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-    runs = lambda w: F.transform(F.slice(w, 1, F.greatest(F.size(w) - (n - 1), F.lit(0))),
-                                 lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, n))))
+def _words(text: Column) -> Column:
+    """Runs of letters and digits in lower case; scripts written without spaces give a word per character."""
+    return F.regexp_extract_all(F.lower(F.coalesce(text.cast("string"), F.lit(""))), F.lit(f"[{UNSPACED}]|[\\p{{L}}\\p{{N}}&&[^{UNSPACED}]]+"), F.lit(0))
+
+
+def _runs(w: Column, n: int) -> Column:
+    return F.transform(F.slice(w, 1, F.greatest(F.size(w) - (n - 1), F.lit(0))),
+                       lambda x, i: F.xxhash64(x, *(F.get(w, i + k) for k in range(1, n))))
+
+
+def shingles(text: Column, short: list[int]) -> Column:
+    """Hashes of all runs of five words, and of as many as each number in `short`."""
     # The words are bound once by an outer transform; naming them again would split the text again.
-    return F.get(F.transform(F.array(words), runs), F.lit(0))
+    return F.get(F.transform(F.array(_words(text)), lambda w: F.concat(*(_runs(w, n) for n in [SHINGLE_WORDS, *short]))), F.lit(0))
+
+
+def item_shingles(text: Column) -> Column:
+    """Hashes of all runs of five words; a shorter item is one run of all its words."""
+    whole = lambda w: F.coalesce(*(F.when(F.size(w) == n, _runs(w, n)) for n in range(1, SHINGLE_WORDS)), _runs(w, SHINGLE_WORDS))
+    return F.get(F.transform(F.array(_words(text)), whole), F.lit(0))
 
 
 def item_sketches(items: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(item_id, shingle, n_shingles, in_sketch): the distinct shingles of each item and which of them are searched for."""
-    each = items.select("item_id", F.explode(F.array_distinct(shingles(F.col("text")))).alias("shingle")).distinct()
+    each = items.select("item_id", F.explode(F.array_distinct(item_shingles(F.col("text")))).alias("shingle")).distinct()
     of_item = Window.partitionBy("item_id")
     sized = each.withColumn("n_shingles", F.count(F.lit(1)).over(of_item))
     size_class = F.ceil(F.log2("n_shingles"))
@@ -44,17 +59,19 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: float = M
                        block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Pairs (doc_id, item_id, n_shingles, n_shared) in which the document holds the share `containment` of the item.
 
-    Null texts and items of fewer than five words match nothing.  Repeated rows
-    and repeated passages count once.  Other columns are ignored.
+    Items of fewer than five words must occur as a whole.  Null texts match
+    nothing.  Repeated rows and repeated passages count once.  Other columns are ignored.
     """
     sketches = written(item_sketches(items, containment), "benchmark-sketches")
+    size = F.size(_words(F.col("text")))
+    short = [r.n for r in items.select(size.alias("n")).where(F.col("n").between(1, SHINGLE_WORDS - 1)).distinct().collect()]
     blocks = -(-sketches.count() // block_shingles) or 1
     found = None
     for block in range(blocks):
         part = sketches.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block)
         known = part.select("shingle").distinct()
         # What a document shares with no item at all never leaves its task.
-        shared = written(docs.select("doc_id", F.explode(shingles(F.col("text"))).alias("shingle"))
+        shared = written(docs.select("doc_id", F.explode(shingles(F.col("text"), short)).alias("shingle"))
                          .join(F.broadcast(known), "shingle", "left_semi"), "benchmark-shingles").distinct()
         candidates = shared.join(F.broadcast(part.where("in_sketch")), "shingle").select("doc_id", "item_id").distinct()
         verified = (shared.join(F.broadcast(part), "shingle").join(candidates, ["doc_id", "item_id"], "left_semi")

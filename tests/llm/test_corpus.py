@@ -198,6 +198,13 @@ def test_items_are_found_inside_long_documents(spark, docs, empty):
     assert contamination.find_contamination(empty, items).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    docs = spark.createDataFrame([(1, "We ask: who wrote Faust? Nobody knew."), (2, "他说今天天气很好我们去公园吧。"), (3, "Who else wrote Faust")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Who wrote Faust?"), (2, "今天天气很好我们去公园"), (3, "公园")], "item_id long, text string")
+    found = contamination.find_contamination(docs, items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (2, 3)]
+
+
 def test_site_lines_are_dropped_and_single_ones_stay(spark):
     pages = [(i, f"http://a.org/{i}", f"<nav>Menu</nav><p>Text {i}</p><script>x</script>") for i in range(5)]
     pages += [(5, None, "<nav>Menu</nav>"), (6, "http://b.org", None)]
