@@ -27,6 +27,7 @@ from spokewise.plans.build import StoredInputs
 from spokewise.plans.build import build_warehouse as _build_warehouse
 from spokewise.plans.build import nightly_run as _nightly_run
 from spokewise.plans.inputs import StagedInputs
+from spokewise.plans.refresh import FACT_GROUPS, refresh_fact_order
 from spokewise.plans.staging import fail_on_failed_tables, seed_staging, staging_store
 from spokewise.plans.staging import resume_daily_loads as _resume
 from spokewise.plans.staging import stage_daily_load as _stage_daily
@@ -373,6 +374,13 @@ def nightly_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RU
     return fail_on_violations(report, "failures") if strict else report
 
 
+def fact_order_incremental(spark: SparkSession, root: str, day: dt.date | str = LAST_DAY, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                           warehouse_root: str | None = None) -> DataFrame:
+    """Refresh the stored order fact by the orders that `day` changed; return the whole fact, these orders marked as rebuilt."""
+    store = TableStore(spark, warehouse_root or run_dir(spark, "refresh"), groups=FACT_GROUPS)
+    return refresh_fact_order(spark, root, store, as_date(day), run_ts)
+
+
 # ---- streams -------------------------------------------------------------------
 
 

@@ -9,7 +9,7 @@ task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,17 +46,19 @@ def duplicate_keys(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     return batch.distinct().groupBy(*key).count().where(F.col("count") > 1).drop("count")
 
 
-def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Insert new keys and overwrite the batch's columns of existing ones; never delete.
 
     The batch wins for every column it carries, NULLs included, whatever its
     modifieddate.  Target columns the batch lacks (such as a first-load
-    `created_at`) keep their stored value.  The caller rejects a batch that
+    `created_at`) keep their stored value; in new rows they take their value in
+    `defaults`, or NULL.  A NULL that the batch carries never becomes a default.  The caller rejects a batch that
     holds one key in two different rows (see `duplicate_keys`) before calling.
     """
     key = list(key)
     batch_cols = [c for c in batch.columns if c not in key]
-    t = target.alias("t")
+    defaults = defaults or {}
+    t = target.withColumn("_in_target", F.lit(True)).alias("t")
     b = batch.dropDuplicates().withColumn("_in_batch", F.lit(True)).alias("b")
     joined = t.join(b, on=key, how="full")
     out = []
@@ -66,5 +68,6 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame
         elif c in batch_cols:
             out.append(F.when(F.col("b._in_batch"), F.col(f"b.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         else:
-            out.append(F.col(f"t.{c}").alias(c))
+            default = defaults.get(c, F.lit(None)).cast(target.schema[c].dataType)
+            out.append(F.when(F.col("t._in_target"), F.col(f"t.{c}")).otherwise(default).alias(c))
     return joined.select(*out)

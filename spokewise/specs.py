@@ -221,6 +221,20 @@ LANDED_TABLES = [
 ]
 STAGING_TABLES = list(TABLES)  # 19 tables in load order
 
+# Values that a new row takes in columns its extract lacks; NOW stands for the load time.
+NOW = "now"
+COLUMN_DEFAULTS: dict[str, dict[str, int | str]] = {
+    "shipmethod": {"shipbase": 0, "shiprate": 0},
+    "person": {"emailpromotion": 0},
+    "employee": {"vacationhours": 0, "sickleavehours": 0, "organizationnode": "/"},
+    "shoppingcartitem": {"quantity": 1, "datecreated": NOW},
+    "specialoffer": {"discountpct": 0, "minqty": 0},
+    "salesorderdetail": {"unitpricediscount": 0},
+    "salesorderheader": {"revisionnumber": 0, "orderdate": NOW, "status": 1, "subtotal": 0, "taxamt": 0, "freight": 0},
+    "salesperson": {"bonus": 0, "commissionpct": 0, "salesytd": 0, "saleslastyear": 0},
+    "salesterritory": {"salesytd": 0, "saleslastyear": 0, "costytd": 0, "costlastyear": 0},
+}
+
 # Longest text each limited staging column holds, counted after trailing blanks.
 LENGTH_LIMITS: list[tuple[str, str, int]] = [
     ("person", "persontype", 2), ("person", "title", 8), ("person", "suffix", 10),
