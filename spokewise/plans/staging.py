@@ -32,11 +32,13 @@ from spokewise.sources.store import TableStore
 from spokewise.sources.tables import current_state, day_slice, read_source, state_as_of
 from spokewise.specs import (
     CLOCK_RULES,
+    COLUMN_DEFAULTS,
     DATE_ORDER_RULES,
     DOMAIN_RULES,
     FOREIGN_KEYS,
     LANDED_TABLES,
     LENGTH_LIMITS,
+    NOW,
     RANGE_RULES,
     STAGING_TABLES,
     TABLES,
@@ -160,6 +162,24 @@ class TableResult:
     violations: int
 
 
+def column_defaults(table: str, load_time: Column) -> dict[str, Column]:
+    """What a new row of `table` takes in columns that its batch lacks."""
+    declared = {c: load_time if v == NOW else F.lit(v) for c, v in COLUMN_DEFAULTS.get(table, {}).items()}
+    return {"modifieddate": load_time, "created_at": load_time} | declared
+
+
+def load_batch(store: TableStore, table: str, batch: DataFrame, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Upsert `batch` into the staging table by key and return the table; only the batch's rows are written.
+
+    The batch may lack columns: known rows keep their stored value there, new rows
+    take the column's default.  A NULL that the batch carries stays NULL.
+    """
+    spec, target = TABLES[table], store.read(table)
+    rows = batch.select(*[F.col(f"`{c}`") for c in spec.columns if c in batch.columns])
+    known = target.join(rows.select(*spec.key), list(spec.key), "left_semi").select(*[f"`{c}`" for c in target.columns])
+    return store.load(table, upsert(known, rows, spec.key, column_defaults(table, local_wall_time(run_ts))))
+
+
 def _with_created_at(df: DataFrame, load_time: Column) -> DataFrame:
     return df.withColumn("created_at", load_time)
 
@@ -204,7 +224,6 @@ def stage_daily_load(
 ) -> list[TableResult]:
     """Land, check and upsert one data day's batch of every table, parents first."""
     day = as_date(day) if day is not None else data_date_for_run(run_ts)
-    load_time = local_wall_time(run_ts)
     content: dict[str, DataFrame] = {}
     results = []
     for t in STAGING_TABLES:
@@ -222,10 +241,7 @@ def stage_daily_load(
         if violations:
             results.append(TableResult(t, "failed", keys, target.count(), violations))
             continue
-        rows = batch.select(*[F.col(f"`{c}`") for c in spec.columns if c in batch.columns])
-        known = target.join(rows.select(*spec.key), list(spec.key), "left_semi").select(*[f"`{c}`" for c in target.columns])
-        merged = upsert(known, rows, spec.key).withColumn("created_at", F.coalesce(F.col("created_at"), load_time))
-        content[t] = store.load(t, merged)
+        content[t] = load_batch(store, t, batch, run_ts)
         results.append(TableResult(t, "loaded", keys, content[t].count(), 0))
     record_manifest(store, day, results)
     return results
