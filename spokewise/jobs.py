@@ -16,8 +16,9 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spokewise.functions.time import DEFAULT_RUN_TS, as_date, data_date_for_run
+from spokewise.functions.time import DEFAULT_RUN_TS, as_date, data_date_for_run, ntz
 from spokewise.operators.merge import upsert
 from spokewise.operators.quality import fail_on_violations
 from spokewise.plans import analysis as A
@@ -26,7 +27,12 @@ from spokewise.plans import reports as R
 from spokewise.plans.build import StoredInputs
 from spokewise.plans.build import build_warehouse as _build_warehouse
 from spokewise.plans.build import nightly_run as _nightly_run
+from spokewise.plans.compaction import compact_staging as _compact_staging
+from spokewise.plans.compaction import daily_batches, staging_log
+from spokewise.plans.dimensions import product_history
 from spokewise.plans.inputs import StagedInputs
+from spokewise.plans.nightly_history import NIGHTS, compare_histories, extend_nightly, last_change
+from spokewise.plans.quarantine import quarantined_rules, stage_sound_rows
 from spokewise.plans.refresh import FACT_GROUPS, refresh_fact_order
 from spokewise.plans.staging import fail_on_failed_tables, seed_staging, staging_store
 from spokewise.plans.staging import resume_daily_loads as _resume
@@ -40,7 +46,7 @@ from spokewise.sources.landed import stage_landed
 from spokewise.sources.landing import land_csv, path_exists, read_landed_csv
 from spokewise.sources.store import TableStore, write_once
 from spokewise.sources.tables import day_slice, read_source, state_as_of
-from spokewise.specs import TABLES
+from spokewise.specs import STAGING_TABLES, TABLES
 
 LAST_DAY = dt.date(2025, 12, 31)  # last day of the order span
 SLICE_DAY = dt.date(2025, 12, 30)  # default day of a single daily extract
@@ -253,6 +259,33 @@ def product_history_integrity(spark: SparkSession, root: str) -> DataFrame:
     return A.product_history_integrity(_warehouse(spark, root).dim_product)
 
 
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return A.products_bought_together(i["salesorderheader"], i["salesorderdetail"])
+
+
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return A.customer_cohort_retention(_inputs(spark, root)["salesorderheader"])
+
+
+def fact_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that the order fact leaves out, their revenue, and the fact's rows, by failed lookup."""
+    return _warehouse(spark, root).fact_order_losses
+
+
+def daily_product_snapshot_history(spark: SparkSession, root: str, first: dt.date | str | None = None, last: dt.date | str | None = None,
+                                   warehouse_root: str | None = None) -> DataFrame:
+    """Extend the product history night by night from `first` to `last` and compare it with the one-pass replay.
+
+    The default is the 31 days up to the last change of a product.
+    """
+    changes = read_source(spark, root, "product")
+    last = as_date(last) if last is not None else last_change(changes)
+    first = as_date(first) if first is not None else last - dt.timedelta(days=NIGHTS - 1)
+    extended = extend_nightly(TableStore(spark, warehouse_root or run_dir(spark, "history")), changes, first, last)
+    return compare_histories(extended, product_history(changes.where(F.col("modifieddate") < ntz(last + dt.timedelta(days=1)))), first)
+
+
 # ---- extracts, landing and staging ---------------------------------------------
 
 
@@ -311,6 +344,21 @@ def stage_full_load(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAUL
         "table_name string, rows bigint, violations bigint, status string")
 
 
+def stage_with_quarantine(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS, staging_root: str | None = None) -> DataFrame:
+    """Stage every sound row and set the others aside; return one row for each rule that a row set aside breaks."""
+    area = staging_root or run_dir(spark, "quarantine")
+    return quarantined_rules(stage_sound_rows(spark, root, staging_store(spark, area), TableStore(spark, f"{area}/quarantine"), run_ts))
+
+
+def compact_staging(spark: SparkSession, root: str, staging_root: str | None = None) -> DataFrame:
+    """Fold each staging table's batches into one; staging that holds none is first given every daily batch of the sources."""
+    log = staging_log(spark, staging_root or run_dir(spark, "batches"))
+    for table in STAGING_TABLES:
+        if not log.exists(table) and not log.loads(table):
+            log.append(table, daily_batches(spark, root, table))
+    return _compact_staging(log)
+
+
 def stage_daily_load(spark: SparkSession, root: str, day: dt.date | str | None = None,
                      run_ts: dt.datetime = DEFAULT_RUN_TS, staging_root: str | None = None,
                      landing_root: str | None = None, strict: bool = False) -> DataFrame:

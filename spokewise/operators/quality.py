@@ -140,17 +140,26 @@ def check_clock_ranges(tables: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS) ->
     return _union(frames)
 
 
+def row_rules(table: str, run_ts: dt.datetime = DEFAULT_RUN_TS) -> list[tuple[str, str, Column]]:
+    """(family, column, violated) of every rule on single rows of `table`, text lengths aside."""
+    rules = [("not_null", c, F.col(f"`{c}`").isNull()) for c in not_null_rules(table)]
+    rules += [("range", r.column, range_violation(r)) for r in RANGE_RULES if r.table == table]
+    rules += [("domain", c, domain_violation(c, allowed)) for t, c, allowed in DOMAIN_RULES if t == table]
+    rules += [("date_order", late, ~passes(F.col(late) >= F.col(early))) for t, early, late in DATE_ORDER_RULES if t == table]
+    rules += [("clock_range", c, clock_violation(c, floor, off, run_ts)) for t, c, floor, off in CLOCK_RULES if t == table]
+    return rules
+
+
+def length_rules(table: str) -> list[tuple[str, str, Column]]:
+    """(family, column, violated) of every text limit of `table`."""
+    return [("length", c, F.coalesce(text_length(F.col(f"`{c}`")) > n, F.lit(False))) for t, c, n in LENGTH_LIMITS if t == table]
+
+
 def check_row_rules(tables: Tables, names: Sequence[str], run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     """Every rule on single rows, as (family, table_name, column_name, violations), each table read once."""
     frames = []
     for t in names:
-        rules = [("not_null", c, F.col(f"`{c}`").isNull()) for c in not_null_rules(t)]
-        rules += [("range", r.column, range_violation(r)) for r in RANGE_RULES if r.table == t]
-        rules += [("domain", c, domain_violation(c, allowed)) for table, c, allowed in DOMAIN_RULES if table == t]
-        rules += [("date_order", late, ~passes(F.col(late) >= F.col(early)))
-                  for table, early, late in DATE_ORDER_RULES if table == t]
-        rules += [("clock_range", c, clock_violation(c, floor, off, run_ts))
-                  for table, c, floor, off in CLOCK_RULES if table == t]
+        rules = row_rules(t, run_ts)
         frames.append(count_rule_violations(tables[t], t, [r[1:] for r in rules], [r[0] for r in rules]))
     return _union(frames)
 

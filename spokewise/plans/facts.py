@@ -230,3 +230,53 @@ def fact_sales_territory_history(
         ),
         run_ts,
     )
+
+
+def fact_order_losses(
+    header: DataFrame,
+    detail: DataFrame,
+    product_dim: DataFrame,
+    header_keys: dict[str, tuple[str, DataFrame, str]],
+    special_offer_dim: DataFrame,
+) -> DataFrame:
+    """Which lookups of `fact_order` leave lines out: failed_lookup, lines, sole_lines, revenue, fact_rows.
+
+    No join here drops a line.  Every failed lookup sets one bit; header and lines are
+    grouped by their bits, and the few groups are then summed for each lookup.
+    `header_keys` names, per lookup, the header's column, the dimension and its key.
+    """
+    names = ["order", "order_date", "due_date", "ship_date", *header_keys, "special_offer", "product"]
+    bit = {name: 1 << i for i, name in enumerate(names)}
+
+    def failing(df: DataFrame, name: str, column: str, keys: DataFrame, key: str) -> DataFrame:
+        known = keys.select(F.col(key).alias("_known")).distinct()
+        return df.join(known, F.col(column) == F.col("_known"), "left").withColumn(
+            "_failed", F.col("_failed") + F.when(F.col("_known").isNull(), bit[name]).otherwise(0)).drop("_known")
+
+    dates = (("order_date", "orderdate"), ("due_date", "duedate"), ("ship_date", "shipdate"))
+    # The calendar has every day that a date key can stand for.
+    orders = header.withColumn("_failed", sum((F.when(midnight_date_key(c).isNull(), bit[name]).otherwise(0) for name, c in dates), F.lit(0)))
+    for name, (column, dim, key) in header_keys.items():
+        orders = failing(orders, name, column, dim, key)
+    orders = orders.select("salesorderid", F.col("_failed").alias("_order_failed"))
+    lines = failing(detail.withColumn("_failed", F.lit(0)), "special_offer", "specialofferid", special_offer_dim, "nk_special_offer")
+    versions = product_dim.groupBy(F.col("nk_product").alias("productid")).agg(F.count(F.lit(1)).alias("_versions"))
+    lines = lines.join(orders, "salesorderid", "left").join(versions, "productid", "left")
+    failed = F.col("_order_failed") + F.col("_failed") + F.when(F.col("_versions").isNull(), bit["product"]).otherwise(0)
+    # Few enough digits that the product keeps all its decimals.
+    revenue = (F.col("unitprice") * F.col("orderqty")).cast("decimal(24,4)") * (1 - F.col("unitpricediscount")).cast("decimal(12,4)")
+    groups = lines.groupBy(F.coalesce(failed, F.lit(bit["order"])).alias("failed")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(revenue).alias("revenue"), F.sum("_versions").alias("versions"))
+    rules = [F.struct(F.lit(i).alias("place"), F.lit(name).alias("failed_lookup"), F.lit(b).alias("bit")) for i, (name, b) in enumerate([*bit.items(), ("none", 0)])]
+    found = (F.col("failed").bitwiseAND(F.col("bit")) != 0) | ((F.col("bit") == 0) & (F.col("failed") == 0))
+
+    def total(value: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0))
+
+    # A group of zeros makes every lookup appear, also where there are no lines.
+    nothing = header.sparkSession.createDataFrame([(-1, 0, None, 0)], groups.schema)
+    return groups.unionByName(nothing).select("*", F.inline(F.array(*rules))).groupBy("place", "failed_lookup").agg(
+        total(F.col("lines"), found & (F.col("failed") >= 0)).cast("bigint").alias("lines"),
+        total(F.col("lines"), F.col("failed") == F.col("bit")).cast("bigint").alias("sole_lines"),
+        total(F.col("revenue"), found & (F.col("failed") >= 0)).cast("decimal(38,8)").alias("revenue"),
+        total(F.col("versions"), (F.col("bit") == 0) & (F.col("failed") == 0)).cast("bigint").alias("fact_rows")).drop("place")

@@ -102,6 +102,19 @@ class Warehouse:
     def fact_order_corrected(self) -> DataFrame:
         return self._fact_order(True)
 
+    @cached_property
+    def fact_order_losses(self) -> DataFrame:
+        """Lines that the order fact leaves out, by the lookup that fails."""
+        i = self.inputs
+        header_keys = {
+            "customer": ("customerid", self.customer_keys, "nk_customer"),
+            "sales_person": ("salespersonid", self.sales_person_keys, "nk_sales_person"),
+            "sales_territory": ("territoryid", self.dim_sales_territory, "nk_territory"),
+            "ship_method": ("shipmethodid", self.dim_ship_method, "nk_ship_method"),
+            "currency_rate": ("currencyrateid", self.dim_currency_rate, "nk_currency_rate"),
+        }
+        return T.fact_order_losses(i["salesorderheader"], i["salesorderdetail"], self.dim_product, header_keys, self.dim_special_offer)
+
     @cached_property
     def fact_order_reason(self) -> DataFrame:
         i = self.inputs

@@ -174,11 +174,13 @@ def currency_payload_checks(feed: DataFrame) -> DataFrame:
     )
 
 
+def accepted_currencies(feed: DataFrame) -> DataFrame:
+    """The elements of accepted payloads, their codes without trailing blanks."""
+    accepted = currency_payload_checks(feed).where("accepted").select("data_date")
+    return feed.join(accepted, "data_date", "left_semi").select(F.rtrim("currencycode").alias("currencycode"), "name", "modifieddate", "data_date")
+
+
 def stage_currency(feed: DataFrame) -> DataFrame:
     """Staged currencies: accepted payloads applied in data_date order, keyed by the trimmed code."""
-    accepted = currency_payload_checks(feed).where("accepted").select("data_date")
-    rows = feed.join(accepted, "data_date", "left_semi").select(
-        F.rtrim("currencycode").alias("currencycode"), "name", "modifieddate", "data_date"
-    )
-    latest = latest_per_key(rows, ["currencycode"], "data_date")
+    latest = latest_per_key(accepted_currencies(feed), ["currencycode"], "data_date")
     return latest.select("currencycode", "name", "modifieddate")
