@@ -75,12 +75,12 @@ def monthly_sales_growth_order_grain(spark: SparkSession, root: str) -> DataFram
 
 def top_customers(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return R.top_customers(w.fact_order, w.dim_customer)
+    return R.top_customers(w.fact_order, w.customer_names)
 
 
 def top_customers_order_grain(spark: SparkSession, root: str) -> DataFrame:
     w = _warehouse(spark, root)
-    return R.top_customers_order_grain(w.fact_order, w.dim_customer)
+    return R.top_customers_order_grain(w.fact_order, w.customer_names)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ count.  A rule whose checked value is NULL passes, as a CHECK constraint does.
 
 Row rules of one table are evaluated together in a single aggregation
 (`count_if` per rule) and unpivoted.  Key checks group by the key; foreign keys
-of all tables are counted per value and meet the parents' keys in one anti join.
+of all tables are counted per value and grouped with the parents' keys.
 """
 
 from __future__ import annotations
@@ -200,7 +200,9 @@ def count_orphans(tables: Tables, references: Sequence[tuple[str, Sequence[str],
 
     Each child table is read once for all of its references, which are counted
     per value before they meet the parents' keys, so a value that most rows
-    share is one row by then.  A reference with a NULL part is exempt.
+    share is one row by then.  Both sides go through one grouping, in which
+    orphans are the values without a parent; a join would read the parents
+    again for every child table.  A reference with a NULL part is exempt.
     """
     def keyed(df: DataFrame, wanted: list[tuple[int, Sequence[str]]]) -> DataFrame:
         keys = [F.struct(F.lit(i).alias("ref"), F.array(*[F.col(c).cast("string") for c in cols]).alias("key"))
@@ -213,7 +215,9 @@ def count_orphans(tables: Tables, references: Sequence[tuple[str, Sequence[str],
     used = _union([keyed(tables[t], [(i, r[1]) for i, r in refs]).groupBy("ref", "key").agg(F.count("*").alias("n"))
                    for t, refs in children.items()])
     known = _union([keyed(tables[t], [(i, r[3]) for i, r in refs]) for t, refs in parents.items()])
-    orphans = used.join(known, ["ref", "key"], "left_anti").groupBy("ref").agg(F.sum("n").alias("n"))
+    values = used.withColumn("known", F.lit(False)).unionByName(known.withColumn("n", F.lit(0).cast("bigint")).withColumn("known", F.lit(True)))
+    values = values.groupBy("ref", "key").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    orphans = values.where(~F.col("known")).groupBy("ref").agg(F.sum("n").alias("n"))
     names = used.sparkSession.createDataFrame(
         [(i, child, ",".join(cols), parent) for i, (child, cols, parent, _) in numbered],
         "ref int, child_table string, child_columns string, parent_table string")

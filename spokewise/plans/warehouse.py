@@ -12,7 +12,9 @@ import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from spokewise.functions.keys import surrogate_key
 from spokewise.functions.time import DEFAULT_RUN_TS
 from spokewise.plans import dimensions as D
 from spokewise.plans import facts as T
@@ -86,6 +88,15 @@ class Warehouse:
     def sales_person_keys(self) -> DataFrame:
         return D.keys_of(self.inputs["salesperson"], "businessentityid", "nk_sales_person", "sales_person_id")
 
+    @cached_property
+    def customer_names(self) -> DataFrame:
+        """Customer keys with the contact person's name, without the store and territory joins of the dimension."""
+        i = self.inputs
+        keys = i["sales_customer"].select(surrogate_key("customerid").alias("customer_id"), "personid")
+        names = i["person"].select(F.col("businessentityid").alias("personid"), F.col("firstname").alias("first_name"),
+                                   F.col("middlename").alias("middle_name"), F.col("lastname").alias("last_name"))
+        return keys.join(names, "personid", "left")
+
     def _fact_order(self, corrected: bool) -> DataFrame:
         i = self.inputs
         return T.fact_order(

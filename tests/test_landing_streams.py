@@ -16,7 +16,7 @@ def _header_rows():
                 taxamt=Decimal("0.1000"), freight=Decimal("0.0100"), totaldue=Decimal("1.1100"), comment=None,
                 rowguid="ABC-DEF", modifieddate=D(2025, 12, 30, 1, 2, 3, 456789))
     # Made-up comments that exercise the CSV dialect: NULL, empty, NA, padding, quotes, commas, line breaks, \N text.
-    comments = [None, "", "NA", "  padded  ", 'say "hi", then\nleave', "007", "<x a=\"1,2\">\n</x>"]
+    comments = [None, "", "NA", "  padded  ", 'say "hi", then\nleave', "007", "\\N", "\\\\N", "x\\N", "<x a=\"1,2\">\n</x>"]
     return [dict(base, salesorderid=i, comment=c) for i, c in enumerate(comments)]
 
 
@@ -52,7 +52,7 @@ def test_order_stream_restarts_from_checkpoint(spark, scratch_dir):
                           ckpt).awaitTermination()
     final = {r.salesorderid: r.modifieddate for r in S.read_staged_orders(spark, staging).collect()}
     assert final == {0: D(2025, 12, 30, 1, 2, 3, 456789), 1: D(2025, 12, 30, 1, 2, 3, 456789),
-                     **{i: D(2026, 1, 1) for i in range(2, 7)}}
+                     **{i: D(2026, 1, 1) for i in range(2, len(rows))}}
 
 
 def test_cart_dedup_stream_emits_each_item_once_across_restarts(spark, scratch_dir):
