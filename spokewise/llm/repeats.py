@@ -101,6 +101,25 @@ def _shared_minimizers(texts: DataFrame, kind: Repeats) -> DataFrame:
     return rows.withColumn("met", spoken).where("known or met").groupBy("doc_id").agg(F.collect_set("least").alias("wanted"))
 
 
+def shards(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+    """The rows of `batches` (least, content), sorted by minimizer, cut into parts of about `size` bytes of content.
+
+    Passages with one minimizer stay together, also where they go on in the next batch.
+    """
+    waiting = None
+    for batch in batches:
+        waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
+        least, start = waiting["least"].to_numpy(), 0
+        before = np.append(0, np.cumsum(waiting["content"].map(len).to_numpy(dtype=np.int64)))
+        for edge in np.flatnonzero(least[1:] != least[:-1]) + 1:
+            if before[edge] - before[start] >= size:
+                yield waiting[start:edge]
+                start = edge
+        waiting = waiting[start:]
+    if waiting is not None and len(waiting):
+        yield waiting
+
+
 def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
     """(p1, p2, start, end, first): stretches of windows of a passage, named by two hashes, and their first document.
 
@@ -120,17 +139,8 @@ def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
                                 "start": place[begin], "end": place[last] + 1, "first": first[begin]})
             return out[out["first"].to_numpy() < part["high"].to_numpy()[of[begin]]]
 
-        waiting = None
-        for batch in batches:
-            waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
-            # Passages with one minimizer stay together; the last one may go on in the next batch.
-            if waiting["content"].map(len).sum() >= kind.shard_bytes:
-                cut = int(np.searchsorted(waiting["least"].to_numpy(), waiting["least"].iloc[-1]))
-                if cut:
-                    yield decide(waiting[:cut])
-                    waiting = waiting[cut:]
-        if waiting is not None and len(waiting):
-            yield decide(waiting)
+        for part in shards(batches, kind.shard_bytes):
+            yield decide(part)
 
     distinct = passages.repartition("least").groupBy("least", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     named = distinct.select("least", "content", "low", "high", F.xxhash64("content").alias("p1"), F.hash("content").alias("p2"))
