@@ -34,6 +34,9 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 FURNITURE = re.compile(
     r"(?i)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|disqus|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notices?|popup|promo\w*|related|respond|search|share|sidebar|social|sponsor\w*|subscribe|toolbar|widget)")
+# Names of readers' comments as a whole, in one word or several; "comments-open" or "commentary" are none.
+COMMENTS = re.compile(
+    r"(?i)(?:(?:post|reader|the|user)[_-]?)?comments?(?:[_-]?(?:area|block|body|box|container|content|form|items?|list|replies|section|text|threads?|wrap(?:per)?|\d+))*")
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 # Factors on a section's score: for an article or main element, for furniture by tag, by a whole name and by a part of a class name.
 ARTICLE, BY_TAG, BY_NAME, BY_PART = 8.0, 1 / 20_000, 1 / 200, 1 / 4
@@ -52,7 +55,7 @@ def _name_weight(tag: str, attrs: list[tuple[str, str | None]]) -> float:
     for key, value in attrs:
         if value and key in ("class", "id", "role"):
             for name in value.split():
-                if FURNITURE.fullmatch(name):
+                if FURNITURE.fullmatch(name) or COMMENTS.fullmatch(name):
                     return BY_NAME
                 if key == "class" and any(map(FURNITURE.fullmatch, re.split("[_-]", name))):
                     weight = BY_PART
@@ -61,13 +64,13 @@ def _name_weight(tag: str, attrs: list[tuple[str, str | None]]) -> float:
 
 class _Element(NamedTuple):
     tag: str
-    path: str
-    section: tuple[str, float]  # path and weight of the section that holds its text
+    path: int  # the number of its tag path
+    section: tuple[int, float]  # path and weight of the section that holds its text
     in_article: bool
     skipped: bool
 
 
-ROOT = _Element("", "", ("", 1.0), False, False)
+ROOT = _Element("", 0, (0, 1.0), False, False)
 
 
 class _Nodes(HTMLParser):
@@ -77,7 +80,15 @@ class _Nodes(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.open: list[_Element] = []
         self.block = 0
-        self.nodes: list[tuple[int, tuple[str, float], str, str]] = []
+        self.nodes: list[tuple[int, tuple[int, float], int, str]] = []
+        # Each path is its parent's number and one more tag, so that deep pages take no more room than their markup.
+        self.paths: dict[tuple[int, str], int] = {}
+
+    def parse_html_declaration(self, i):
+        # As browsers do, "<![" is a comment up to the next ">", but for CDATA, which ends with "]]>".
+        if self.rawdata.startswith("<![", i) and not self.rawdata.startswith("<![CDATA[", i):
+            return self.parse_bogus_comment(i)
+        return super().parse_html_declaration(i)
 
     def _close(self, depth: int) -> None:
         del self.open[depth:]
@@ -108,7 +119,8 @@ class _Nodes(HTMLParser):
                 if name in BLOCKS:
                     break
         above = self.open[-1] if self.open else ROOT
-        path = f"{above.path}/{tag}" + "".join(f".{v}" for k, v in attrs if k == "class" and v)
+        step = tag + "".join(f".{v}" for k, v in attrs if k == "class" and v)
+        path = self.paths.setdefault((above.path, step), len(self.paths) + 1)
         weight = _name_weight(tag, attrs)
         if tag in FURNITURE_TAGS or tag == "header" and not above.in_article:
             weight = BY_TAG
@@ -142,7 +154,7 @@ def main_text(html: str | None) -> str:
     parser = _Nodes()
     parser.feed(html)
     parser.close()
-    stats: dict[tuple[tuple[str, float], str], list[int]] = defaultdict(lambda: [0, 0, 0])
+    stats: dict[tuple[tuple[int, float], int], list[int]] = defaultdict(lambda: [0, 0, 0])
     for _, section, path, text in parser.nodes:
         if text.strip():
             of_path = stats[section, path]
@@ -151,8 +163,8 @@ def main_text(html: str | None) -> str:
             of_path[2] += len(PUNCTUATION.findall(text))
     # Text ratio times punctuation ratio of each path, and their mean by text over the section.
     ratio = {key: chars / n * (1 + marks / n) for key, (n, chars, marks) in stats.items()}
-    total: dict[tuple[str, float], float] = defaultdict(float)
-    length: dict[tuple[str, float], int] = defaultdict(int)
+    total: dict[tuple[int, float], float] = defaultdict(float)
+    length: dict[tuple[int, float], int] = defaultdict(int)
     for (section, path), (_, chars, _) in stats.items():
         total[section] += chars * ratio[section, path]
         length[section] += chars
