@@ -172,7 +172,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     # The statistics of all texts are written once: every step reads a few numbers per text, never the texts.
     vectors = written(docs.select(_group().alias("g"), _stats().alias("s"))
                       .where(~_base_failed("s")).select("g", *(c.alias(f"x{i}") for i, c in enumerate(_vector("s")))), "quality")
-    return _judged(docs.withColumns({group: _group(), stats: _stats()}), group, stats,
+    # A later filter on the verdict must not make Spark count every text twice, which it does for deterministic functions.
+    counted = F.pandas_udf(_stats_of, STATS).asNondeterministic()(F.col("text").cast("string"))
+    return _judged(docs.withColumns({group: _group(), stats: counted}), group, stats,
                    fit_outlier_models(vectors)).drop(group, stats)
 
 
