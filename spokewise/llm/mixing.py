@@ -84,7 +84,7 @@ def _source_key():
 
 
 def plan_mix(docs: DataFrame, shards: int = 8, weights: Sequence[float] = (1, 2, 3), seed: int = 17) -> tuple[DataFrame, DataFrame]:
-    """(sources, draws): per source its size and target; per source and block the shards that take it, one row a draw.
+    """(blocks, draws): every block with its source's size and target, and one row per draw of a block with the shard that takes it.
 
     The driver holds one row per source.  Block tables stay on the executors,
     at most `BLOCKS` rows per source whatever the source's share of the corpus.
@@ -104,10 +104,10 @@ def plan_mix(docs: DataFrame, shards: int = 8, weights: Sequence[float] = (1, 2,
         rng = np.random.default_rng([seed, *rows["source_key"].iloc[0].encode()])
         order = rng.permutation(len(rows))
         draws = choose_blocks(rows["words"].to_numpy(), float(rows["target"].iloc[0]), order)
-        return pd.DataFrame({"source_key": rows["source_key"], "block": rows["block"], "draws": draws})
+        return rows[["source_key", "block", "source_size", "target"]].assign(draws=draws)
 
     drawn = written(blocks.join(sources, "source_key").groupBy("source_key")
-                    .applyInPandas(draw, "source_key string, block long, draws long"), "mix-draws")
+                    .applyInPandas(draw, "source_key string, block long, source_size long, target double, draws long"), "mix-draws")
     counts = drawn.groupBy("source_key").agg(F.sum("draws").alias("n")).orderBy("source_key").toPandas()
     quotas = split_quotas(counts["n"].to_numpy(dtype=np.int64), shards, np.random.default_rng(seed))
     dealt = spark.createDataFrame([(k, quotas[:, i].tolist()) for i, k in enumerate(counts["source_key"])],
@@ -121,10 +121,10 @@ def plan_mix(docs: DataFrame, shards: int = 8, weights: Sequence[float] = (1, 2,
         copy = pd.Series(block).groupby(block).cumcount()
         return pd.DataFrame({"source_key": rows["source_key"].iloc[0], "block": block, "mix_copy": copy, "mix_shard": shard})
 
-    draws = drawn.join(dealt, "source_key").groupBy("source_key").applyInPandas(
+    draws = drawn.select("source_key", "block", "draws").join(dealt, "source_key").groupBy("source_key").applyInPandas(
         deal, "source_key string, block long, mix_copy int, mix_shard int")
     draws = written(draws, "mix-deal")
-    return sources, F.broadcast(draws) if int(counts["n"].sum()) <= BROADCAST_DRAWS else draws
+    return drawn.drop("draws"), F.broadcast(draws) if int(counts["n"].sum()) <= BROADCAST_DRAWS else draws
 
 
 def _with_block(docs: DataFrame, key: str, block: str, seed: int) -> DataFrame:
@@ -148,14 +148,26 @@ def mix_sources(docs: DataFrame, shards: int = 8, weights: Sequence[float] = (1,
             .sortWithinPartitions("mix_shard", "mix_order"))
 
 
-def mix_documents(spark: SparkSession, root: str) -> DataFrame:
-    """How many words of each document a mix with source weights 1, 2, 3 takes."""
-    docs = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    sources, draws = plan_mix(docs)
-    seed = 17
-    sized = _with_block(docs, "source_key", "block", seed).withColumn("size", count_words()).drop("text", "source")
-    # At most BLOCKS rows per source after counting; the same size bound as the draws.
-    times = draws.groupBy("source_key", "block").agg(F.count(F.lit(1)).alias("times"))
-    return (sized.join(F.broadcast(sources), "source_key").join(times, ["source_key", "block"], "left")
+def words_taken(docs: DataFrame, shards: int = 8, weights: Sequence[float] = (1, 2, 3), seed: int = 17) -> DataFrame:
+    """(doc_id, size, source_size, target, taken, shard_words): the words that the mix takes of every row of `docs`.
+
+    shard_words holds the words that each output shard takes, as the splitting
+    tree dealt them; taken is their sum, repeats included.  Null texts have no
+    words.  Repeated rows are taken alike.  Other columns are ignored.
+    """
+    blocks, draws = plan_mix(docs, shards, weights, seed)
+    dealt = draws.groupBy("source_key", "block").agg(
+        F.array(*(F.count(F.when(F.col("mix_shard") == i, 1)) for i in range(shards))).alias("times"))
+    # One join by source and block: a source with much of the corpus is spread over its blocks.
+    blocks = blocks.join(dealt, ["source_key", "block"], "left")
+    sized = _with_block(docs, "source_key", "block", seed).select("doc_id", "source_key", "block", count_words().alias("size"))
+    times = F.coalesce("times", F.array_repeat(F.lit(0).cast("long"), shards))
+    return (sized.join(blocks, ["source_key", "block"])
+            .withColumn("shard_words", F.transform(times, lambda n: n * F.col("size")))
             .select("doc_id", "size", "source_size", "target",
-                    (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken")))
+                    F.aggregate("shard_words", F.lit(0).cast("long"), lambda a, b: a + b).alias("taken"), "shard_words"))
+
+
+def mix_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document a mix with source weights 1, 2, 3 takes, in all and for each of eight shards."""
+    return words_taken(read_table(spark, root, "documents").select("doc_id", "source", "text"))
