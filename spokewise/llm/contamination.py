@@ -3,8 +3,10 @@
 Test items are grouped into classes by size.  An item's MinHash sketch is made
 of its smallest shingle hashes, as many as its size class needs: a document with
 the required share of the item's shingles can miss fewer of them than the sketch
-holds, so it shares at least one, however long it is.  Candidates are then
-verified by counting the item's shingles in the document.
+holds, so it shares at least one, however long it is.  Shingles that many items
+share, such as those of a common template, are taken last, so a document with
+the template alone does not become a candidate for every item.  Candidates are
+then verified by counting the item's shingles in the document.
 """
 
 from __future__ import annotations
@@ -47,12 +49,13 @@ def item_shingles(text: Column) -> Column:
 def item_sketches(items: DataFrame, containment: float = MIN_CONTAINMENT) -> DataFrame:
     """(item_id, shingle, n_shingles, in_sketch): the distinct shingles of each item and which of them are searched for."""
     each = items.select("item_id", F.explode(F.array_distinct(item_shingles(F.col("text")))).alias("shingle")).distinct()
+    each = each.join(each.groupBy("shingle").agg(F.floor(F.log2(F.count(F.lit(1)))).alias("commonness")), "shingle")
     of_item = Window.partitionBy("item_id")
     sized = each.withColumn("n_shingles", F.count(F.lit(1)).over(of_item))
     size_class = F.ceil(F.log2("n_shingles"))
     sketch_length = F.floor((1 - containment) * F.pow(F.lit(2), size_class) + 1e-9) + 1
-    rank = F.row_number().over(of_item.orderBy(F.xxhash64("shingle", F.lit(1)), "shingle"))
-    return sized.withColumn("in_sketch", rank <= sketch_length)
+    rank = F.row_number().over(of_item.orderBy("commonness", F.xxhash64("shingle", F.lit(1)), "shingle"))
+    return sized.withColumn("in_sketch", rank <= sketch_length).drop("commonness")
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, containment: float = MIN_CONTAINMENT,
@@ -74,17 +77,22 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: float = M
         shared = written(docs.select("doc_id", F.explode(shingles(F.col("text"), short)).alias("shingle"))
                          .join(F.broadcast(known), "shingle", "left_semi"), "benchmark-shingles").distinct()
         candidates = shared.join(F.broadcast(part.where("in_sketch")), "shingle").select("doc_id", "item_id").distinct()
-        verified = (shared.join(F.broadcast(part), "shingle").join(candidates, ["doc_id", "item_id"], "left_semi")
+        # Only candidates are paired with an item's shingles, so a common shingle costs nothing for the other items.
+        verified = (candidates.join(F.broadcast(part), "item_id").join(shared, ["doc_id", "shingle"], "left_semi")
                     .groupBy("doc_id", "item_id", "n_shingles").agg(F.count(F.lit(1)).alias("n_shared"))
                     .where(F.col("n_shared") >= containment * F.col("n_shingles")))
         found = verified if found is None else found.unionByName(verified)
     return found
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The rows of `docs` that hold no test item; columns unchanged."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_words: int = SHINGLE_WORDS) -> DataFrame:
+    """The rows of `docs` that hold no test item of at least `min_words` words; columns unchanged.
+
+    A shorter item, such as a one-word answer, occurs in documents that never saw
+    the benchmark.  find_contamination reports it, but it removes nothing here.
+    """
     name = unused_name(docs, "leaking_doc")
-    leaking = find_contamination(docs, items).select(F.col("doc_id").alias(name)).distinct()
+    leaking = find_contamination(docs, items.where(F.size(_words(F.col("text"))) >= min_words)).select(F.col("doc_id").alias(name)).distinct()
     return docs.join(leaking, F.col("doc_id") == F.col(name), "left_anti")
 
 
