@@ -166,6 +166,24 @@ def test_mix_repeats_itself_and_keeps_columns(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_words_taken_add_up_to_the_targets_and_are_shared_by_the_splitting_tree(spark, docs, empty):
+    table = [(i, " ".join(["word"] * (1 + i % 7)), "ab"[i % 3 == 0] if i % 5 else None, i) for i in range(6000)]
+    found = mixing.words_taken(spark.createDataFrame(table, "doc_id long, text string, source string, times int")).collect()
+    sources = {r[0]: r[2] for r in table}
+    shares = np.zeros(8)
+    for source, weight in (("a", 1), ("b", 2), (None, 3)):
+        rows_of = [r for r in found if sources[r.doc_id] == source]
+        size = sum(r.size for r in rows_of)
+        assert {r.source_size for r in rows_of} == {size}
+        assert sum(r.taken for r in rows_of) == pytest.approx(rows_of[0].target, rel=0.01)
+        assert rows_of[0].target <= 3 * size
+    for r in found:
+        assert r.taken == sum(r.shard_words) <= 3 * r.size
+        shares += r.shard_words
+    assert len(found) == 6000 and shares.max() < 1.2 * shares.min()
+    assert mixing.words_taken(docs).count() == len(rows()) and mixing.words_taken(empty).count() == 0
+
+
 def test_quality_statistics_and_rules(docs, empty):
     assert quality.text_stats("a b c a b c\n#x\n\n#x") == (8, 10, 2, 1, 6)
     assert quality.text_stats("") == (0, 0, 0, 0, 0)
@@ -205,6 +223,50 @@ def test_short_items_and_scripts_without_spaces_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (2, 3)]
 
 
+def test_items_of_one_template_are_searched_by_what_sets_them_apart(spark):
+    template = words(20, 30)
+    items = spark.createDataFrame([(i, " ".join(template + words(30 + i, 30))) for i in range(40)], "item_id long, text string")
+    sketches = contamination.item_sketches(items).where("in_sketch")
+    shared = sketches.groupBy("shingle").count().where("count > 1").count()
+    docs = spark.createDataFrame([(1, " ".join(template)), (2, " ".join(words(21, 50) + template + words(33, 30)))], "doc_id long, text string")
+    assert shared == 0
+    assert [(r.doc_id, r.item_id) for r in contamination.find_contamination(docs, items).collect()] == [(2, 3)]
+
+
+def test_contamination_equals_counting_every_pair(spark):
+    rng = random.Random(11)
+    items = {i: words(50 + i, rng.randint(5, 40)) for i in range(15)}
+    docs = {}
+    for d in range(60):
+        text = list(items[d % 15])
+        for _ in range(rng.randint(0, 2)):
+            text[rng.randrange(len(text))] = "edited"
+        docs[d] = words(100 + d, rng.randint(0, 200)) + text + words(200 + d, 20)
+    grams = lambda w: {tuple(w[k : k + 5]) for k in range(len(w) - 4)}
+    want = {(d, i) for d, text in docs.items() for i, item in items.items() if len(grams(item) & grams(text)) >= 0.8 * len(grams(item))}
+    tables = [spark.createDataFrame([(i, " ".join(w)) for i, w in t.items()], f"{key} long, text string") for t, key in ((docs, "doc_id"), (items, "item_id"))]
+    assert 15 <= len(want) < 60
+    assert {(r.doc_id, r.item_id) for r in contamination.find_contamination(*tables).collect()} == want
+
+
+def test_items_of_a_word_or_two_are_reported_but_remove_no_document(spark):
+    docs = spark.createDataFrame([(1, "It lies in Paris today"), (2, "Nothing here")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "Paris")], "item_id long, text string")
+    assert contamination.find_contamination(docs, items).count() == 1
+    assert contamination.drop_contaminated(docs, items).count() == 2
+    assert contamination.drop_contaminated(docs, items, min_words=1).count() == 1
+
+
+def test_lines_of_a_small_site_and_character_references(spark):
+    pages = [(i, "http://two.org/", f"<p>Same &amp; same</p><p>Own {i} &#233;&#x1F600;&nbsp;&nbsp;&lt;b&gt; &unheard; R&D &#xD800;</p>") for i in range(2)]
+    pages += [(5, "http://one.org/", "<p>Alone</p>")]
+    schema = "page_id long, url string, html string, host int, lines int, n int"
+    df = spark.createDataFrame([(*p, 1, 2, 3) for p in pages], schema)
+    found = {r.page_id: r.text for r in lines.drop_site_boilerplate(df).collect()}
+    assert found == {0: "Own 0 é😀 <b> &unheard; R&D \ufffd", 1: "Own 1 é😀 <b> &unheard; R&D \ufffd", 5: "Alone"}
+    assert lines.drop_site_boilerplate(df.limit(0)).count() == 0
+
+
 def test_site_lines_are_dropped_and_single_ones_stay(spark):
     pages = [(i, f"http://a.org/{i}", f"<nav>Menu</nav><p>Text {i}</p><script>x</script>") for i in range(5)]
     pages += [(5, None, "<nav>Menu</nav>"), (6, "http://b.org", None)]
