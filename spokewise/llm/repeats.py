@@ -5,13 +5,14 @@ document is a repeat if it also starts in a document with a smaller id.  Every
 window is routed by its minimizer, the least hash of the short runs inside it, so
 equal windows meet in one shard.  Only passages whose minimizer occurs in several
 documents travel, equal ones once, and each shard decides for its passages in
-which document each window occurs first.
+which document each window occurs first.  Where too many different passages share
+a minimizer, their windows are dealt again by the minimizers of longer runs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,9 @@ PASSAGE_WINDOWS = 64
 # Documents whose passages a task holds at once.
 SLICE = 1000
 
+# A minimizer with more passages than this many shards hold is dealt again by longer runs.
+CROWDED_SHARDS = 8
+
 # From distinct passages and the first document of each: the first document of every window of every passage.
 FirstDocuments = Callable[[list[bytes], np.ndarray], list[np.ndarray]]
 
@@ -54,11 +58,16 @@ class Repeats:
             length += step
         return least.view(np.int64)
 
-    def passages(self, raw: bytes, wanted: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-        """(first window, minimizer, content) of every stretch of windows with one of the wanted minimizers."""
+    def finer(self) -> Repeats:
+        """The same windows dealt by longer runs; in the end a window is its own minimizer."""
+        return replace(self, run=(self.run + self.window) // 2 if 2 * self.run < self.window else self.window)
+
+    def passages(self, raw: bytes, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, bytes]]:
+        """(first window, minimizer, content) of every stretch of windows with one of the wanted minimizers, or with any."""
         least = self.minimizers(raw)
         edges = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [least.size]])
-        chosen = np.flatnonzero(np.isin(least[edges[:-1]], wanted)) if least.size else []
+        heads = least[edges[:-1]] if least.size else least
+        chosen = np.arange(heads.size) if wanted is None else np.flatnonzero(np.isin(heads, wanted))
         units = raw.split() if self.by_word and len(chosen) else raw
         for i in chosen:
             for start in range(int(edges[i]), int(edges[i + 1]), PASSAGE_WINDOWS):
@@ -101,23 +110,39 @@ def _shared_minimizers(texts: DataFrame, kind: Repeats) -> DataFrame:
     return rows.withColumn("met", spoken).where("known or met").groupBy("doc_id").agg(F.collect_set("least").alias("wanted"))
 
 
-def shards(batches: Iterable[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
+def shards(batches: Iterable[pd.DataFrame], size: int, most: float) -> Iterator[tuple[pd.DataFrame, bool]]:
     """The rows of `batches` (least, content), sorted by minimizer, cut into parts of about `size` bytes of content.
 
-    Passages with one minimizer stay together, also where they go on in the next batch.
+    Passages with one minimizer stay together, also where they go on in the next
+    batch, and their part is True.  A minimizer with more than `most` bytes is
+    crowded: its passages come alone, in any number of parts that are False.
     """
-    waiting = None
+    waiting, crowded = None, None
     for batch in batches:
+        if crowded is not None:
+            more = batch["least"].to_numpy() == crowded
+            if more.any():
+                yield batch[more], False
+                batch = batch[~more]
+            if not len(batch):
+                continue
+            crowded = None
         waiting = batch if waiting is None else pd.concat([waiting, batch], ignore_index=True)
         least, start = waiting["least"].to_numpy(), 0
         before = np.append(0, np.cumsum(waiting["content"].map(len).to_numpy(dtype=np.int64)))
-        for edge in np.flatnonzero(least[1:] != least[:-1]) + 1:
-            if before[edge] - before[start] >= size:
-                yield waiting[start:edge]
+        edges = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [least.size]])
+        for edge, end in zip(edges[:-1], edges[1:], strict=True):
+            alone = before[end] - before[edge] > most
+            if edge > start and (alone or before[edge] - before[start] >= size):
+                yield waiting[start:edge], True
                 start = edge
-        waiting = waiting[start:]
-    if waiting is not None and len(waiting):
-        yield waiting
+            if alone:
+                yield waiting[edge:end], False
+                start = end
+                crowded = least[edge] if end == least.size else None
+        waiting = waiting[start:] if start < least.size else None
+    if waiting is not None:
+        yield waiting, True
 
 
 def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
@@ -125,6 +150,8 @@ def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
 
     `passages` (least, content, low, high) holds each passage with the first and last document of a batch that has it.
     """
+    # A window that is its own minimizer has one content, so nothing is left to deal.
+    most = CROWDED_SHARDS * kind.shard_bytes if kind.run < kind.window else np.inf
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def decide(part: pd.DataFrame) -> pd.DataFrame:
@@ -137,15 +164,35 @@ def _first_windows(passages: DataFrame, kind: Repeats) -> DataFrame:
             last = np.append(begin[1:], first.size) - 1
             out = pd.DataFrame({"p1": part["p1"].to_numpy()[of[begin]], "p2": part["p2"].to_numpy()[of[begin]],
                                 "start": place[begin], "end": place[last] + 1, "first": first[begin]})
-            return out[out["first"].to_numpy() < part["high"].to_numpy()[of[begin]]]
+            return out[out["first"].to_numpy() < part["high"].to_numpy()[of[begin]]].assign(content=None, high=None)
 
-        for part in shards(batches, kind.shard_bytes):
-            yield decide(part)
+        for part, together in shards(batches, kind.shard_bytes, most):
+            if together:
+                yield decide(part)
+            else:
+                yield part.assign(start=0, end=0, first=part["low"])[["p1", "p2", "start", "end", "first", "content", "high"]]
 
     distinct = passages.repartition("least").groupBy("least", "content").agg(F.min("low").alias("low"), F.max("high").alias("high"))
     named = distinct.select("least", "content", "low", "high", F.xxhash64("content").alias("p1"), F.hash("content").alias("p2"))
-    return (named.sortWithinPartitions("least")
-            .mapInPandas(index, "p1 long, p2 int, start int, end int, first long"))
+    indexed = written(named.sortWithinPartitions("least").mapInPandas(
+        index, "p1 long, p2 int, start int, end int, first long, content binary, high long"), "first-windows")
+    decided, crowded = indexed.where("content is null").drop("content", "high"), indexed.where("content is not null")
+    if crowded.isEmpty():
+        return decided
+    finer = kind.finer()
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [(p1, p2, at, least, content, low, high)
+                    for p1, p2, whole, low, high in zip(batch["p1"], batch["p2"], batch["content"], batch["first"], batch["high"], strict=True)
+                    for at, least, content in finer.passages(whole)]
+            yield pd.DataFrame(rows, columns=["p1", "p2", "at", "least", "content", "low", "high"])
+
+    pieces = crowded.mapInPandas(cut, "p1 long, p2 int, at int, least long, content binary, low long, high long")
+    first = _first_windows(pieces.select("least", "content", "low", "high"), finer).withColumnsRenamed({"p1": "q1", "p2": "q2"})
+    placed = pieces.select("p1", "p2", "at", F.xxhash64("content").alias("q1"), F.hash("content").alias("q2"))
+    return decided.unionByName(placed.join(first, ["q1", "q2"]).select(
+        "p1", "p2", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end"), "first"))
 
 
 def remove_repeats(docs: DataFrame, kind: Repeats) -> DataFrame:
