@@ -24,6 +24,7 @@ from spokewise.operators.quality import fail_on_violations
 from spokewise.plans import analysis as A
 from spokewise.plans import checks as C
 from spokewise.plans import reports as R
+from spokewise.plans import sales_totals as T
 from spokewise.plans.build import StoredInputs
 from spokewise.plans.build import build_warehouse as _build_warehouse
 from spokewise.plans.build import nightly_run as _nightly_run
@@ -268,6 +269,27 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return A.customer_cohort_retention(_inputs(spark, root)["salesorderheader"])
 
 
+def sales_cube(spark: SparkSession, root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Write the sales cube as a table of the warehouse and return it."""
+    i = _inputs(spark, root)
+    store = TableStore(spark, warehouse_root or run_dir(spark, "cube"))
+    return store.write("sales_cube", T.sales_cube(i["salesorderheader"], i["salesorderdetail"], i["product"]))
+
+
+def revenue_restatements(spark: SparkSession, root: str) -> DataFrame:
+    return T.revenue_restatements(read_source(spark, root, "salesorderheader"), read_source(spark, root, "salesorderdetail"))
+
+
+def order_totals_audit(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return T.order_totals_audit(i["salesorderheader"], i["salesorderdetail"])
+
+
+def sales_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    i = _inputs(spark, root)
+    return T.sales_by_currency(i["salesorderheader"], i["currencyrate"])
+
+
 def fact_order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Lines that the order fact leaves out, their revenue, and the fact's rows, by failed lookup."""
     return _warehouse(spark, root).fact_order_losses
