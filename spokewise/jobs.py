@@ -34,6 +34,8 @@ from spokewise.plans.dimensions import product_history
 from spokewise.plans.inputs import StagedInputs
 from spokewise.plans.nightly_history import NIGHTS, compare_histories, extend_nightly, last_change
 from spokewise.plans.quarantine import quarantined_rules, stage_sound_rows
+from spokewise.plans.reconciliation import reconcile_staging as _reconcile_staging
+from spokewise.plans.reconciliation import source_states, stage_without
 from spokewise.plans.refresh import FACT_GROUPS, refresh_fact_order
 from spokewise.plans.staging import fail_on_failed_tables, seed_staging, staging_store
 from spokewise.plans.staging import resume_daily_loads as _resume
@@ -372,6 +374,17 @@ def stage_with_quarantine(spark: SparkSession, root: str, run_ts: dt.datetime =
     return quarantined_rules(stage_sound_rows(spark, root, staging_store(spark, area), TableStore(spark, f"{area}/quarantine"), run_ts))
 
 
+def reconcile_staging(spark: SparkSession, root: str, staging_root: str | None = None) -> DataFrame:
+    """Repair staging after missed loads and return every row that differed from its source.
+
+    Without `staging_root`, staging is first written as if no Sunday had ever been loaded.
+    """
+    store = staging_store(spark, staging_root or run_dir(spark, "staging"))
+    if staging_root is None:
+        stage_without(spark, root, store, F.dayofweek("day") == 1)
+    return _reconcile_staging(source_states(spark, root), store)
+
+
 def compact_staging(spark: SparkSession, root: str, staging_root: str | None = None) -> DataFrame:
     """Fold each staging table's batches into one; staging that holds none is first given every daily batch of the sources."""
     log = staging_log(spark, staging_root or run_dir(spark, "batches"))
