@@ -73,6 +73,22 @@ def test_cart_dedup_stream_emits_each_item_once_across_restarts(spark, scratch_d
     assert out == [(1, "Cart", D(2024, 1, 1, 0)), (2, "c2", D(2024, 1, 1, 2)), (3, "c3", D(2024, 1, 3))]
 
 
+def test_cart_dedup_takes_many_items_in_one_batch(spark, scratch_dir):
+    items = spark.range(60_000).selectExpr(
+        "id % 50000 as shoppingcartitemid", "'Cart' as shoppingcartid", "1 as quantity", "id as productid",
+        "timestamp_ntz'2024-01-01 00:00:00' as datecreated",
+        "timestamp_ntz'2024-01-03 00:00:00' - make_dt_interval(0, 0, 0, id) as modifieddate")
+    items.write.parquet(f"{scratch_dir}/src/shoppingcartitem.parquet")
+    query = S.dedup_cart_stream(S.read_table_stream(spark, f"{scratch_dir}/src", "shoppingcartitem"),
+                                f"{scratch_dir}/sink", f"{scratch_dir}/ckpt")
+    finished = query.awaitTermination(30)  # a call of Python for each item takes minutes
+    query.stop()
+    assert finished
+    out = S.read_deduplicated_cart(spark, f"{scratch_dir}/sink")
+    # The later rows of the first 10,000 items have the earlier dates.
+    assert out.selectExpr("count(*)", "count(distinct shoppingcartitemid)", "count_if(productid >= 50000)").first()[:] == (50_000, 50_000, 10_000)
+
+
 def test_cart_counts_drop_rows_later_than_the_bound(spark):
     spec = TABLES["shoppingcartitem"]
     rows = [
