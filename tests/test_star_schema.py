@@ -1,5 +1,6 @@
 """Dimensions, small facts and their reports on a few staged rows with known results."""
 
+import re
 import datetime as dt
 from decimal import Decimal
 from hashlib import md5
@@ -92,6 +93,17 @@ def test_top_sales_people_average_lines_or_orders(spark):
         nobody, ("k1", "Ann", "North", 2, Decimal("10.01"), Decimal("5.01"), 2)]
 
 
+def test_orders_of_one_salesperson_or_month_are_counted_in_many_tasks(spark):
+    fact = spark.createDataFrame([], "sales_order_id string, sales_person_id string, customer_id string, order_date int, total_due decimal(19,4)")
+    people = spark.createDataFrame([], "sales_person_id string, first_name string, middle_name string, last_name string, sales_teritory_id string")
+    territories = spark.createDataFrame([], "sales_teritory_id string, name string")
+    days = spark.createDataFrame([], "date_id int, year_actual int, month_actual int")
+    for report, group in ((reports.top_sales_people(fact, people, territories), "sales_person_id"),
+                          (reports.monthly_sales_growth(fact, days), "month_actual")):
+        plan = report._jdf.queryExecution().sparkPlan().toString() + report._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"hashpartitioning\([^)]*{group}#\d+, sales_order_id#", plan)
+
+
 def test_missing_values_and_reversed_dates_are_counted(spark):
     required = TABLES["salesreason"].required
     table = spark.createDataFrame([("x",) * len(required), (None,) * len(required)], ", ".join(f"`{c}` string" for c in required))
