@@ -202,7 +202,9 @@ def count_orphans(tables: Tables, references: Sequence[tuple[str, Sequence[str],
     per value before they meet the parents' keys, so a value that most rows
     share is one row by then.  Both sides go through one grouping, in which
     orphans are the values without a parent; a join would read the parents
-    again for every child table.  A reference with a NULL part is exempt.
+    again for every child table.  The values are dealt out evenly before that
+    grouping: millions of keys shuffle as a few megabytes, and adaptive execution
+    would group them in one task.  A reference with a NULL part is exempt.
     """
     def keyed(df: DataFrame, wanted: list[tuple[int, Sequence[str]]]) -> DataFrame:
         keys = [F.struct(F.lit(i).alias("ref"), F.array(*[F.col(c).cast("string") for c in cols]).alias("key"))
@@ -216,7 +218,8 @@ def count_orphans(tables: Tables, references: Sequence[tuple[str, Sequence[str],
                    for t, refs in children.items()])
     known = _union([keyed(tables[t], [(i, r[3]) for i, r in refs]) for t, refs in parents.items()])
     values = used.withColumn("known", F.lit(False)).unionByName(known.withColumn("n", F.lit(0).cast("bigint")).withColumn("known", F.lit(True)))
-    values = values.groupBy("ref", "key").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
+    tasks = int(used.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    values = values.repartition(tasks, "ref", "key").groupBy("ref", "key").agg(F.sum("n").alias("n"), F.max("known").alias("known"))
     orphans = values.where(~F.col("known")).groupBy("ref").agg(F.sum("n").alias("n"))
     names = used.sparkSession.createDataFrame(
         [(i, child, ",".join(cols), parent) for i, (child, cols, parent, _) in numbered],

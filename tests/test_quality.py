@@ -64,3 +64,10 @@ def test_fail_on_violations_raises_only_on_non_zero(spark):
     bad = spark.createDataFrame([("a", 0), ("b", 2)], "rule string, violations bigint")
     with pytest.raises(Q.QualityCheckFailed):
         Q.fail_on_violations(bad)
+
+
+def test_values_of_references_are_grouped_in_as_many_tasks_as_are_set(spark):
+    tables = {"lines": spark.createDataFrame([(1,), (2,), (2,), (None,)], "order_id long"), "orders": spark.createDataFrame([(1,)], "id long")}
+    found = Q.count_orphans(tables, [("lines", ["order_id"], "orders", ["id"])])
+    assert [tuple(r) for r in found.collect()] == [("lines", "order_id", "orders", 2)]
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
