@@ -45,6 +45,9 @@ class StoredInputs(StagedInputs):
             self._cache[name] = df.drop("created_at") if "created_at" in df.columns else df
         return self._cache[name]
 
+    def columns(self, name: str, *columns: str) -> DataFrame:
+        return self.table(name).select(*columns)
+
 
 def _product_history(inputs: StagedInputs, store: TableStore, initial: bool, snapshot_day: dt.date | None):
     if initial or not store.exists(PRODUCT_HISTORY):

@@ -19,7 +19,7 @@ from spokewise.functions.time import DEFAULT_RUN_TS
 from spokewise.operators import quality as Q
 from spokewise.plans.inputs import StagedInputs
 from spokewise.sources.landed import landed_rows
-from spokewise.specs import LANDED_TABLES, LENGTH_LIMITS, STAGING_TABLES, TABLES, TYPED_TABLES
+from spokewise.specs import FOREIGN_KEYS, LANDED_TABLES, LENGTH_LIMITS, STAGING_TABLES, TABLES, TYPED_TABLES
 
 
 class _StagedWithFeed(dict):
@@ -56,7 +56,11 @@ def check_clock_ranges(inputs: StagedInputs, run_ts: dt.datetime = DEFAULT_RUN_T
 
 
 def check_foreign_keys(inputs: StagedInputs) -> DataFrame:
-    return Q.check_foreign_keys(inputs)
+    used: dict[str, list[str]] = {}
+    for fk in FOREIGN_KEYS:
+        used.setdefault(fk.child, []).extend(fk.columns)
+        used.setdefault(fk.parent, []).extend(fk.parent_key)
+    return Q.check_foreign_keys({t: inputs.columns(t, *dict.fromkeys(columns)) for t, columns in used.items()})
 
 
 def key_batches(inputs: StagedInputs, table: str) -> tuple[DataFrame, list[str]]:

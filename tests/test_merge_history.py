@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from spokewise.operators.history import extend_history, replay_history
 from spokewise.operators.intervals import overlapping_pairs
 from spokewise.operators.merge import duplicate_keys, latest_per_key, upsert
+from spokewise.plans.inputs import StagedInputs
+from spokewise.specs import TABLES
 
 D = dt.datetime
 
@@ -99,3 +101,13 @@ def test_overlapping_pairs_against_brute_force(spark):
     for k in (1, 2):
         rows = [i for i in intervals if i[0] == k]
         assert got[k] == sum(meets(a, b) for a, b in itertools.combinations(rows, 2))
+
+
+def test_columns_of_a_change_log_are_read_alone(spark, scratch_dir):
+    states = "salesorderid bigint, customerid bigint, rowguid string, modifieddate timestamp_ntz"
+    rows = spark.createDataFrame([(1, 5, "a", D(2020, 1, 1)), (1, 6, "a", D(2020, 1, 2)), (2, None, "b", D(2020, 1, 1))], states)
+    empty = spark.createDataFrame([], TABLES["salesorderheader"].ddl)
+    rows.unionByName(empty, allowMissingColumns=True).select(empty.columns).write.parquet(f"{scratch_dir}/salesorderheader.parquet")
+    found = StagedInputs(spark, scratch_dir).columns("salesorderheader", "salesorderid", "customerid")
+    assert sorted(map(tuple, found.collect())) == [(1, 6), (2, None)]
+    assert "rowguid" not in found._jdf.queryExecution().executedPlan().toString()
