@@ -35,6 +35,19 @@ FACT_ORDER_COLUMNS = [
 ]
 
 
+# What the fact takes from orders and their lines.
+ORDER_COLUMNS = [
+    "salesorderid", "revisionnumber", "status", "onlineorderflag", "purchaseordernumber", "accountnumber",
+    "customerid", "salespersonid", "territoryid", "billtoaddressid", "shiptoaddressid", "shipmethodid",
+    "creditcardid", "creditcardapprovalcode", "currencyrateid", "subtotal", "taxamt", "freight", "totaldue",
+    "comment", "orderdate", "duedate", "shipdate",
+]
+LINE_COLUMNS = [
+    "salesorderid", "salesorderdetailid", "carriertrackingnumber", "orderqty", "productid", "specialofferid",
+    "unitprice", "unitpricediscount", "modifieddate",
+]
+
+
 def _calendar_key(c: Column) -> Column:
     """Date key of a day; a day outside the calendar is an error, since its rows would vanish from the facts."""
     outside = F.raise_error(F.concat(F.lit("outside the calendar: "), c.cast("string")))
@@ -98,8 +111,8 @@ def fact_order(
         "salesorderid", "salesorderdetailid", "carriertrackingnumber", "orderqty", "productid", "specialofferid",
         "unitprice", "unitpricediscount", F.col("modifieddate").alias("_line_modified"),
     )
-    f = h.join(lines, "salesorderid", "inner")
-    f = _date_lookup(f, calendar, "_order_key", "order_date", "inner")
+    # The order's own lookups come before its lines: these would only repeat them on wider rows.
+    f = _date_lookup(h, calendar, "_order_key", "order_date", "inner")
     f = _date_lookup(f, calendar, "_due_key", "due_date", "inner")
     f = _date_lookup(f, calendar, "_ship_key", "ship_date", optional)
     f = _lookup(f, customer_dim, "nk_customer", "customer_id", "customerid", "customer_id", "inner")
@@ -110,6 +123,7 @@ def fact_order(
     f = _lookup(f, ship_method_dim, "nk_ship_method", "ship_method_id", "shipmethodid", "ship_method_id", "inner")
     f = _lookup(f, currency_rate_dim, "nk_currency_rate", "currency_rate_id", "currencyrateid", "currency_rate_id",
                 optional)
+    f = f.join(lines, "salesorderid", "inner")
     f = _lookup(f, special_offer_dim, "nk_special_offer", "special_offer_id", "specialofferid",
                 "special_offer_id", "inner")
     products = product_dim.where(F.col("valid_to").isNull()) if corrected else product_dim

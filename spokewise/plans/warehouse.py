@@ -100,7 +100,8 @@ class Warehouse:
     def _fact_order(self, corrected: bool) -> DataFrame:
         i = self.inputs
         return T.fact_order(
-            i["salesorderheader"], i["salesorderdetail"], self.dim_date, self.customer_keys, self.sales_person_keys,
+            i.columns("salesorderheader", *T.ORDER_COLUMNS), i.columns("salesorderdetail", *T.LINE_COLUMNS),
+            self.dim_date, self.customer_keys, self.sales_person_keys,
             self.dim_sales_territory, self.dim_ship_method, self.dim_currency_rate, self.dim_special_offer,
             self.dim_product, self.run_ts, corrected=corrected,
         )

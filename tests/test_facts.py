@@ -22,7 +22,7 @@ DETAIL = (
 )
 
 
-def _fact(spark, corrected):
+def _fact_table(spark, corrected):
     complete = dict(customerid=1, salespersonid=1, territoryid=1, shipmethodid=1, currencyrateid=1,
                     totaldue=Decimal(10), orderdate=DAY, duedate=DAY, shipdate=DAY)
     header = spark.createDataFrame([
@@ -42,12 +42,15 @@ def _fact(spark, corrected):
 
     products = spark.createDataFrame(
         [(7, "p", DAY), (7, "p", None)], "nk_product long, product_id string, valid_to timestamp_ntz")
-    fact = fact_order(
+    return fact_order(
         header, detail, dim_date(spark, dt.date(2025, 1, 1), dt.date(2025, 1, 31)), keys("nk_customer", "customer_id"),
         keys("nk_sales_person", "sales_person_id"), keys("nk_territory", "sales_teritory_id"),
         keys("nk_ship_method", "ship_method_id"), keys("nk_currency_rate", "currency_rate_id"),
         keys("nk_special_offer", "special_offer_id"), products, corrected=corrected)
-    rows = fact.select("nk_sales_order", "order_date", "ship_date", "sales_person_id", "currency_rate_id").collect()
+
+
+def _fact(spark, corrected):
+    rows = _fact_table(spark, corrected).select("nk_sales_order", "order_date", "ship_date", "sales_person_id", "currency_rate_id").collect()
     return sorted(map(tuple, rows), key=lambda r: r[0])
 
 
@@ -86,3 +89,9 @@ def test_orphans_are_counted_per_row_and_incomplete_references_are_exempt(spark)
         ("child", ["a", "b"], "parent", ["x", "y"]), ("child", ["a"], "parent", ["x"]), ("child", ["b"], "parent", ["y"]),
     ])
     assert {r["child_columns"]: r["orphans"] for r in report.collect()} == {"a,b": 2, "a": 1, "b": 0}
+
+
+def test_orders_look_up_their_customers_before_their_lines_join(spark):
+    plan = _fact_table(spark, corrected=True)._jdf.queryExecution().analyzed().toString()
+    # Plans are printed from the result down to what is read.
+    assert plan.index("Join Inner, (salesorderid#") < plan.index("Join Inner, (customerid#")
