@@ -1,7 +1,7 @@
 """Dimensions, small facts and their reports on a few staged rows with known results."""
 
-import re
 import datetime as dt
+import re
 from decimal import Decimal
 from hashlib import md5
 
