@@ -26,11 +26,13 @@ def first_documents(passages: list[bytes], documents: np.ndarray) -> list[np.nda
     suffixes = suffix_array(joined)
     # Distinct passages agree at most from within one over its end to the end of the next.
     shared = common_prefixes(joined, suffixes, 2 * (WINDOW + PASSAGE_WINDOWS))
-    groups = np.flatnonzero(shared[suffixes] < WINDOW)
-    owner = np.append(np.repeat(documents, sizes + 1), np.iinfo(np.int64).max)
-    least = np.minimum.reduceat(owner[suffixes], groups)
-    first = np.empty(joined.size, dtype=np.int64)
-    first[suffixes] = np.repeat(least, np.diff(np.append(groups, joined.size)))
+    same = shared[suffixes] >= WINDOW
+    # Only windows with an equal neighbour can have another first document than their own passage's.
+    grouped = np.flatnonzero(same | np.append(same[1:], False))
+    suffixes, groups = suffixes[grouped], np.flatnonzero(~same[grouped])
+    first = np.append(np.repeat(documents, sizes + 1), np.iinfo(np.int64).max)
+    least = np.minimum.reduceat(first[suffixes], groups)
+    first[suffixes] = np.repeat(least, np.diff(np.append(groups, suffixes.size)))
     return [first[a : a + n - WINDOW + 1] for a, n in zip(starts, sizes, strict=True)]
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spokewise.llm.tables import written
-from spokewise.llm.words import mix, run_hashes, word_hashes
+from spokewise.llm.words import byte_run_hashes, mix, run_hashes, word_hashes
 
 # Windows of one passage at most; longer stretches with one minimizer are cut.
 PASSAGE_WINDOWS = 64
@@ -30,6 +30,12 @@ SLICE = 1000
 # A minimizer with more passages than this many shards hold is dealt again by longer runs.
 CROWDED_SHARDS = 8
 
+
+def _stretches(values: np.ndarray) -> np.ndarray:
+    """Where each stretch of equal values begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: values.size])
+
+
 # From distinct passages and the first document of each: the first document of every window of every passage.
 FirstDocuments = Callable[[list[bytes], np.ndarray], list[np.ndarray]]
 
@@ -48,10 +54,10 @@ class Repeats:
 
     def minimizers(self, raw: bytes) -> np.ndarray:
         """The minimizer of every window."""
-        symbols = word_hashes(raw) if self.by_word else np.frombuffer(raw, dtype=np.uint8).astype(np.uint64) + np.uint64(1)
-        if symbols.size < self.window:
+        least = mix(run_hashes(word_hashes(raw), self.run)) if self.by_word else byte_run_hashes(raw, self.run)
+        width, length = self.window - self.run + 1, 1
+        if least.size < width:
             return np.zeros(0, dtype=np.int64)
-        least, width, length = mix(run_hashes(symbols, self.run)), self.window - self.run + 1, 1
         while length < width:
             step = min(length, width - length)
             least = np.minimum(least[:-step], least[step:])
@@ -65,14 +71,16 @@ class Repeats:
     def passages(self, raw: bytes, wanted: np.ndarray | None = None) -> Iterator[tuple[int, int, bytes]]:
         """(first window, minimizer, content) of every stretch of windows with one of the wanted minimizers, or with any."""
         least = self.minimizers(raw)
-        edges = np.concatenate([[0], np.flatnonzero(least[1:] != least[:-1]) + 1, [least.size]])
-        heads = least[edges[:-1]] if least.size else least
-        chosen = np.arange(heads.size) if wanted is None else np.flatnonzero(np.isin(heads, wanted))
-        units = raw.split() if self.by_word and len(chosen) else raw
-        for i in chosen:
-            for start in range(int(edges[i]), int(edges[i + 1]), PASSAGE_WINDOWS):
-                end = min(start + PASSAGE_WINDOWS, int(edges[i + 1])) + self.window - 1
-                yield start, int(least[start]), b" ".join(units[start:end]) if self.by_word else units[start:end]
+        begins = _stretches(least)
+        chosen = zip(begins.tolist(), [*begins[1:].tolist(), least.size], least[begins].tolist(), strict=False)
+        if wanted is not None:
+            among = set(wanted.tolist())
+            chosen = [c for c in chosen if c[2] in among]
+        units = raw.split() if self.by_word else raw
+        for begin, close, minimizer in chosen:
+            for start in range(begin, close, PASSAGE_WINDOWS):
+                end = min(start + PASSAGE_WINDOWS, close) + self.window - 1
+                yield start, minimizer, b" ".join(units[start:end]) if self.by_word else units[start:end]
 
     def without(self, raw: bytes, starts: Iterable[int], ends: Iterable[int]) -> tuple[int, int, int, bytes]:
         """(symbols, removed symbols, removed stretches, what is left) when windows starting in the spans are removed."""
@@ -89,21 +97,26 @@ class Repeats:
 def _shared_minimizers(texts: DataFrame, kind: Repeats) -> DataFrame:
     """(doc_id, wanted): per document the minimizers that other documents have too."""
 
+    def distinct(least: np.ndarray) -> np.ndarray:
+        heads = np.sort(least[_stretches(least)])
+        return heads[_stretches(heads)]
+
     def gather(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [np.unique(kind.minimizers(t.encode("utf-8", "surrogatepass"))) for t in batch["text"]]
+            batch = batch.sort_values("doc_id")  # neighbours with one id compress well in the shuffle
+            found = [distinct(kind.minimizers(t.encode("utf-8", "surrogatepass"))) for t in batch["text"]]
             docs = np.repeat(batch["doc_id"].to_numpy(), [len(f) for f in found])
             least = np.concatenate(found) if found else np.zeros(0, dtype=np.int64)
-            order = np.lexsort((docs, least))
-            least, docs = least[order], docs[order]
+            order = np.argsort(least, kind="stable")
             again = np.zeros(least.size, dtype=bool)
-            again[1:] = (least[1:] == least[:-1]) & (docs[1:] != docs[:-1])
+            again[1:] = (least[order][1:] == least[order][:-1]) & (docs[order][1:] != docs[order][:-1])
             shared = again.copy()
             shared[:-1] |= again[1:]
+            repeats, known = np.empty_like(again), np.empty_like(again)
+            repeats[order], known[order] = again, shared
             # One document per batch speaks for a minimizer that the batch repeats; the others are known to
             # share it and are spread over all tasks, so no passage, however common, gathers its documents.
-            found = pd.DataFrame({"least": least, "doc_id": docs, "spread": np.where(again, docs, -1), "known": shared})
-            yield found.sort_values("doc_id", kind="stable")  # neighbours with one id compress well in the shuffle
+            yield pd.DataFrame({"least": least, "doc_id": docs, "spread": np.where(repeats, docs, -1), "known": known})
 
     rows = texts.mapInPandas(gather, "least long, doc_id long, spread long, known boolean")
     spoken = F.expr("min(doc_id) over (partition by least, spread) < max(doc_id) over (partition by least, spread)")
@@ -211,7 +224,8 @@ def remove_repeats(docs: DataFrame, kind: Repeats) -> DataFrame:
               .select("doc_id", F.lit(True).alias("copied")).distinct())
     copies = written(copies, "text-copies")
     known = texts.where("doc_id is not null")
-    wanted = written(_shared_minimizers(known, kind).join(copies, "doc_id", "left_anti"), "shared-minimizers")
+    # What only a text and its copies share needs no search.
+    wanted = written(_shared_minimizers(known.join(copies, "doc_id", "left_anti"), kind), "shared-minimizers")
     # The texts are dealt by id once; the search and the result read the same shuffle.
     dealt = known.repartition("doc_id")
     searched = dealt.join(wanted, "doc_id")

@@ -32,16 +32,17 @@ def _sweep(text: np.ndarray, moves: np.ndarray, seeds: list, symbols: list) -> l
     def induce(suffixes: np.ndarray, bucket: int) -> np.ndarray:
         before = suffixes[suffixes > 0] - 1
         before = before[moves[before]]
+        if not before.size:
+            return _NONE
         first = text[before]
         order = np.argsort(first, kind="stable")
         before, first = before[order], first[order]
-        edges = np.concatenate([[0], np.flatnonzero(first[1:] != first[:-1]) + 1, [first.size]])
+        begins = [0, *(np.flatnonzero(first[1:] != first[:-1]) + 1).tolist()]
         again = _NONE
-        for a, b in zip(edges[:-1], edges[1:], strict=True):
-            if b > a:
-                placed[first[a]].append(before[a:b])
-                if first[a] == bucket:
-                    again = before[a:b]
+        for c, a, b in zip(first[begins].tolist(), begins, [*begins[1:], first.size], strict=True):
+            placed[c].append(before[a:b])
+            if c == bucket:
+                again = before[a:b]
         return again
 
     for c in symbols:
@@ -69,19 +70,30 @@ def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndar
     return np.concatenate([part for c in range(size) for part in (large[c], small[c][::-1])])
 
 
-def _sort_names(names: np.ndarray, reach: int = 1) -> np.ndarray:
-    """Order of the suffixes of `names`: names of twice the reach are made until all differ."""
-    order = np.argsort(names)
-    ranked = names[order]
-    if (ranked[1:] != ranked[:-1]).all():
-        return order
-    after = np.zeros(names.size, dtype=np.int64)
-    after[:-reach] = names[reach:] + 1
-    pairs = names * np.int64(names.size + 2) + after
-    order = np.argsort(pairs)
-    longer = np.empty_like(names)
-    longer[order] = np.concatenate([[0], np.cumsum(pairs[order][1:] != pairs[order][:-1])])
-    return _sort_names(longer, 2 * reach)
+def _sort_names(names: np.ndarray) -> np.ndarray:
+    """Order of the suffixes of `names`, which are their own ranks.
+
+    Every round compares as many names as fit one number, so what a name tells
+    apart grows at least twofold; only suffixes that are still tied are sorted again.
+    """
+    order, tied, reach = np.arange(names.size), np.arange(names.size), 1
+    names = names.astype(np.int64) + 1  # 0 is the end
+    while tied.size:
+        bits = int(names.max()).bit_length()
+        count = 63 // bits
+        padded = np.append(names, np.zeros(reach * (count - 1), dtype=np.int64))
+        moved = order[tied]
+        keys = names[moved]
+        for k in range(1, count):
+            keys = (keys << bits) | padded[moved + k * reach]
+        by_key = np.argsort(keys)
+        moved, keys = moved[by_key], keys[by_key]
+        order[tied] = moved
+        fresh = np.append(True, keys[1:] != keys[:-1])
+        # A name is the place of the first suffix that has it, so those of settled suffixes stay.
+        names[moved] = tied[np.maximum.accumulate(np.where(fresh, np.arange(tied.size), 0))] + 1
+        tied, reach = tied[~(fresh & np.append(fresh[1:], True))], reach * count
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:

@@ -52,3 +52,17 @@ def run_hashes(symbols: np.ndarray, n: int) -> np.ndarray:
     left = run_hashes(symbols, half)
     right = left if n == 2 * half else run_hashes(symbols, n - half)
     return left[:size] * _power(n - half) + right[half : half + size]
+
+
+def byte_run_hashes(raw: bytes, n: int) -> np.ndarray:
+    """A 64-bit hash of every run of `n` consecutive bytes, at least 8, from the 8-byte numbers that cover the run."""
+    size = len(raw) - n + 1
+    if size <= 0:
+        return np.zeros(0, dtype=np.uint64)
+    numbers = np.ndarray(len(raw) - 7, dtype=np.uint64, buffer=raw, strides=(1,)).copy()
+    total = numbers[:size] * _power(1)
+    for k, at in enumerate([*range(8, n - 8, 8), n - 8] if n > 8 else [], 2):
+        total += numbers[at : at + size] * _power(k)
+    total ^= total >> np.uint64(32)
+    total *= _power(1)
+    return total

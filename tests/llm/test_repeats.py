@@ -50,6 +50,17 @@ def test_one_phrase_in_many_texts_is_dealt_by_longer_runs(spark, kind: Repeats):
     assert sum(removed > 0 for _, removed, _ in want) >= 8
 
 
+@pytest.mark.parametrize("kind", [BYTES, WORDS])
+def test_what_only_copies_share_is_not_searched(spark, kind: Repeats):
+    def refuse(passages: list[bytes], documents: object) -> list:
+        raise AssertionError(f"{len(passages)} passages of a text and its copies were searched")
+
+    text, other = (" ".join(f"{name}{i}" for i in range(90)) for name in ("word", "other"))
+    docs = spark.createDataFrame(list(enumerate([text, other, text, text])), "doc_id long, text string")
+    found = remove_repeats(docs, replace(kind, first_documents=refuse)).collect()
+    assert sorted((r.doc_id, r.n - r.n_removed) for r in found if r.n_removed) == [(2, 0), (3, 0)]
+
+
 def test_longer_runs_spread_a_crowded_minimizer():
     texts = [t.encode() for t in texts_around_one_phrase(by_word=False)]
     largest = []
