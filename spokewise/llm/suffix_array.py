@@ -119,7 +119,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
         differ[open_pairs[unequal]] = True
         open_pairs = open_pairs[~unequal]
         offset += 1
-    name = np.zeros(text.size, dtype=np.int64)
+    name = np.zeros(text.size, dtype=np.int32)
     name[sorted_parts] = np.concatenate([[0], np.cumsum(differ)])
     return _induce(text, smaller, leftmost[_sort_names(name[leftmost])])
 
@@ -130,13 +130,13 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.nda
     Where the symbols before both suffixes are equal the length is one less than
     at the position before; only the others are compared.
     """
-    before = np.full(text.size, -1, dtype=np.int64)
+    before = np.full(text.size, -1, dtype=np.int32)
     before[suffixes[1:]] = suffixes[:-1]
-    place = np.arange(text.size)
+    place = np.arange(text.size, dtype=np.int32)
     fresh = (place == 0) | (before <= 0)
     fresh[1:] |= text[:-1] != text[before[1:] - 1]
     padded = np.concatenate([text, np.zeros(most + 8, dtype=text.dtype)])
-    shared = np.zeros(text.size, dtype=np.int64)
+    shared = np.zeros(text.size, dtype=np.int32)
     going = np.flatnonzero(fresh & (before >= 0))
     for offset in range(most):
         going = going[padded[going + offset] == padded[before[going] + offset]]
